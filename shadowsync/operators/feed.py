@@ -415,3 +415,61 @@ def changes(decoded: DataFrame) -> DataFrame:
             .select("mapping_id", "dest_table", "table_order", "request_seq",
                     F.col("pos").cast("int").alias("pos"), "op", "hlc",
                     F.col("ckey").alias("key_json"), "row_json", "values"))
+
+
+# ---------------------------------------------------------------- snapshot rows
+
+def _image_outputs(arr: str, keycols: str) -> dict[str, str]:
+    """SQL of the typed key, row image and value list of a typed column array."""
+    frag = S.json_fragment("t.t.sv", "t.fam")
+    return {
+        "key_json": ("concat('{', array_join(transform(" + keycols + ", k -> concat(" + S.json_str("k")
+                     + ", ':', coalesce(try_element_at(transform(filter(" + arr + ", t -> t.name = k), t -> "
+                     + frag + "), 1), 'null'))), ','), '}')"),
+        "row_json": ("concat('{', array_join(transform(" + arr + ", t -> concat(" + S.json_str("t.name")
+                     + ", ':', " + frag + ")), ','), '}')"),
+        "values": "transform(" + arr + ", t -> named_struct('name', t.name, 'sv', t.t.sv))",
+        "error": ("try_element_at(transform(filter(" + arr + ", t -> NOT t.t.ok), "
+                  "t -> 'bad_value'), 1)"),
+    }
+
+
+def snapshot_changes(snapshot: DataFrame, source_table: str, specs: DataFrame, side: str = "source",
+                     db_col: str = "db_name", request_seq: int = -(2 ** 63)) -> DataFrame:
+    """Rows of a table snapshot as upsert changes of each mapping that maps
+    ``source_table``, typed for the mapping's destination table.
+
+    ``side='source'`` takes the rows of the mapping's source database;
+    ``side='target'`` those of its destination database.  Columns are matched
+    by name: destination columns the snapshot lacks are NULL, snapshot
+    columns the destination lacks are dropped, and JSON text becomes its JSON
+    value for a JSON column (the JSON literal null included).  Changes get
+    ``request_seq`` (by default before every delivery) and position 0."""
+    sp = (specs.select("mapping_id", "spec_source_database",
+                       F.expr(f"try_element_at(filter(spec_tables, t -> t.source_table = '{source_table}'), 1)")
+                       .alias("dst"))
+          .filter(F.col("dst").isNotNull()))
+    db = F.col("spec_source_database") if side == "source" else F.col("dst.dest_database")
+    sp = sp.withColumn("_db", db)
+    cols = [c for c in snapshot.columns if c != db_col]
+    text = []
+    for c in cols:
+        dtype = snapshot.schema[c].dataType.typeName()
+        v = F.expr(S.iso_utc(f"`{c}`")) if dtype == "timestamp" else F.col(c).cast("string")
+        text += [F.lit(c), v]
+    j = snapshot.join(bounded_broadcast(sp), F.col(db_col) == F.col("_db"))
+    j = j.select("mapping_id", "dst", F.create_map(*text).alias("_raw"))
+    img = ("map_from_entries(transform(dst.cols, c -> struct(c.name, CASE WHEN c.fam = 'json' "
+           "THEN try_parse_json(try_element_at(_raw, c.name)) "
+           "ELSE cast(try_element_at(_raw, c.name) AS variant) END)))")
+    typed_one = S.typed_value("try_element_at(_img, c.name)", "c", json_null_is_null=False)
+    typed = ("transform(dst.cols, c -> named_struct('name', c.name, 'fam', c.fam, 'pk', c.pk_position, "
+             f"'nn', c.not_null, 't', {typed_one}))")
+    out = _image_outputs("_typed", "dst.keycols")
+    return (j.withColumn("_img", F.expr(img)).withColumn("_typed", F.expr(typed))
+            .select("mapping_id", F.col("dst.dest_table").alias("dest_table"),
+                    F.col("dst.table_order").alias("table_order"),
+                    F.lit(request_seq).cast("bigint").alias("request_seq"), F.lit(0).alias("pos"),
+                    F.lit("upsert").alias("op"), F.lit(None).cast("decimal(38,10)").alias("hlc"),
+                    F.expr(out["key_json"]).alias("key_json"), F.expr(out["row_json"]).alias("row_json"),
+                    F.expr(out["values"]).alias("values")))

@@ -157,42 +157,90 @@ def append_keyless(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ batch replication
 
 def replicate(spark: SparkSession, requests: DataFrame, mapping_tables: DataFrame,
-              catalog_columns: DataFrame, store_root: str) -> dict:
+              catalog_columns: DataFrame, store_root: str, meta: dict | None = None) -> dict:
     """Fold landed requests into the shadow tables of a store.
 
-    Requests at or below the store's ``applied_through`` sequence were applied
-    by an earlier run and are skipped, so runs over consecutive slices of the
-    feed, or a rerun, give the same shadows.  Rejected requests go to the
-    dead-letter table; watermarks are combined with the stored ones."""
+    The store keeps the collapsed state of every key (deletes as tombstones),
+    the request ids already applied, the dead letters and the watermark
+    requests.  Requests already applied are skipped and the new changes are
+    collapsed together with the stored state, so any split of the feed into
+    runs -- in any order, repeated or not -- gives the same shadows."""
     C.require_valid_mappings(mapping_tables, catalog_columns)
     store = TableStore(spark, store_root)
     prior = store.latest()
-    through = prior["applied_through"] if prior else None
-    new = requests if through is None else requests.filter(F.col("request_seq") > F.lit(through))
+    applied = store.read(prior, "applied")
+    new = requests if applied is None else requests.join(applied.select("request_seq"), "request_seq", "left_anti")
     dec = FD.decode(new, mapping_tables, catalog_columns).cache()
     try:
-        top = dec.agg(F.max("request_seq")).first()[0]
-        if top is None:
+        if dec.isEmpty():
             return prior or {}
-        collapsed = A.collapse_changes(FD.changes(dec), "arrival")
-        shadow = A.merge_into_shadow(store.read(prior, "shadow"), collapsed)
-        shadow = shadow.select(*A.KEY, "request_seq", "pos", "hlc", "row_json", "values")
-        dead = FD.dead_letters(dec)
-        prior_dead = store.read(prior, "dead_letters")
-        if prior_dead is not None:
-            dead = prior_dead.unionByName(dead)
-        wm = P.combine_watermarks(store.read(prior, "watermarks"), P.received_watermarks(dec))
-        return store.publish({"shadow": shadow, "dead_letters": dead, "watermarks": wm},
-                             {"applied_through": int(top)},
-                             partition_by={"shadow": ["mapping_id", "dest_table"]})
+        changes = FD.changes(dec).select(*A.KEY, "request_seq", "pos", "op", "hlc", "row_json", "values")
+        state = store.read(prior, "state")
+        if state is not None:
+            changes = changes.unionByName(state)
+        state = A.collapse_changes(changes, "arrival").select(*A.KEY, "request_seq", "pos", "op", "hlc",
+                                                               "row_json", "values")
+        tables = {
+            "state": state,
+            "dead_letters": FD.dead_letters(dec),
+            "watermark_requests": (dec.filter((F.col("kind") == "resolved") & F.col("spec_tables").isNotNull())
+                                   .select("request_seq", "mapping_id", "resolved")),
+            "applied": dec.select("request_seq", "mapping_id", "outcome"),
+        }
+        for name in ("dead_letters", "watermark_requests", "applied"):
+            old = store.read(prior, name)
+            if old is not None:
+                tables[name] = old.unionByName(tables[name])
+        return store.publish(tables, dict(meta or {}), partition_by={"state": ["mapping_id", "dest_table"]})
     finally:
         dec.unpersist()
 
 
+def stored_shadow(spark: SparkSession, manifest: dict) -> DataFrame:
+    """Shadow rows of a published store version."""
+    state = spark.read.parquet(manifest["tables"]["state"])
+    return state.filter(F.col("op") == "upsert").select(*A.KEY, "row_json", "values")
+
+
+def stored_watermarks(spark: SparkSession, manifest: dict, withhold_after_reject: bool = False) -> DataFrame:
+    """Received watermarks of a published store version.  With
+    ``withhold_after_reject``, a mapping's watermarks from its first dead
+    letter on are not counted (rejected deliveries are never sent again)."""
+    wm = spark.read.parquet(manifest["tables"]["watermark_requests"]).withColumn("_v", P.watermark_value())
+    if withhold_after_reject:
+        first_bad = (spark.read.parquet(manifest["tables"]["dead_letters"]).groupBy("mapping_id")
+                     .agg(F.min("request_seq").alias("_first_bad")))
+        wm = (wm.join(first_bad, "mapping_id", "left")
+              .filter(F.col("_first_bad").isNull() | (F.col("request_seq") < F.col("_first_bad"))))
+    return (wm.groupBy("mapping_id")
+            .agg(F.max("_v").alias("received_watermark"), F.count("_v").alias("valid_watermarks"),
+                 F.count_if(F.col("_v").isNull()).alias("invalid_watermarks"),
+                 F.max(F.when(F.col("_v").isNotNull(), F.col("request_seq"))).alias("last_seq")))
+
+
 def replicate_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     root = run_folder(spark, "replicate_feed")
     manifest = replicate(spark, read_changefeed(spark, tables_dir), t["mapping_tables"],
                          t["catalog_columns"], root)
-    shadow = spark.read.parquet(manifest["tables"]["shadow"])
-    return shadow.select(*A.KEY, "row_json")
+    return stored_shadow(spark, manifest).select(*A.KEY, "row_json")
+
+
+# ------------------------------------------------------------------ SQL statements of the same results
+
+# Distinct landed deliveries.
+READ_CHANGEFEED_SQL = """
+SELECT DISTINCT request_seq, mapping_id, received_at, body FROM feed_requests
+"""
+
+# Attempts of byte-identical bodies per mapping.
+AUDIT_REDELIVERIES_SQL = """
+WITH r AS (SELECT DISTINCT request_seq, mapping_id, body FROM feed_requests),
+g AS (
+  SELECT request_seq, mapping_id, sha256(body) AS body_sha256,
+         CAST(row_number() OVER (PARTITION BY mapping_id, body ORDER BY request_seq) AS INTEGER) AS attempt,
+         CAST(count(*) OVER (PARTITION BY mapping_id, body) AS INTEGER) AS attempts,
+         min(request_seq) OVER (PARTITION BY mapping_id, body) AS first_seq
+  FROM r)
+SELECT * FROM g WHERE attempts >= 2
+"""

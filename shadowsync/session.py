@@ -19,12 +19,16 @@ BASE_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "shadowsync",
-                  shuffle_partitions: int | None = None,
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the package's base settings."""
+    """Create (or reuse) a session with the package's base settings.
+
+    ``driver_memory`` matters in local mode, where the driver runs the tasks."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in BASE_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions:

@@ -14,13 +14,15 @@ from .tables import REQUESTS_SCHEMA, table_path
 
 
 def read_changefeed(spark: SparkSession, tables_dir: str, streaming: bool = False,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None,
+                    file_glob: str = "feed_requests*.parquet") -> DataFrame:
     """Distinct landed deliveries under the fixed request schema.
 
-    As a stream, copies are dropped with ``dropDuplicates`` on
-    ``request_seq``; its state is kept in the query checkpoint."""
+    As a stream, ``tables_dir`` is the landing folder and ``file_glob`` picks
+    the delivery files in it; copies are dropped with ``dropDuplicates`` on
+    ``request_seq``, whose state is kept in the query checkpoint."""
     if streaming:
-        reader = spark.readStream.schema(REQUESTS_SCHEMA)
+        reader = spark.readStream.schema(REQUESTS_SCHEMA).option("pathGlobFilter", file_glob)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(tables_dir).dropDuplicates(["request_seq"])
