@@ -153,9 +153,9 @@ def _stage_decide() -> str:
                "WHEN b.t_text IS NULL OR b.t_text = '' THEN 'no_source' "
                "WHEN size(b.t_parts) < 3 OR exists(b.t_parts, p -> p = '') THEN 'bad_topic' END")
     names_from_src = "b.src IS NOT NULL"
-    db = f"CASE WHEN {names_from_src} THEN b.s_db ELSE {S.trim('b.t_parts[0]')} END"
-    sch = f"CASE WHEN {names_from_src} THEN b.s_schema ELSE {S.trim('b.t_parts[1]')} END"
-    tbl = f"CASE WHEN {names_from_src} THEN b.s_table ELSE {S.trim('b.t_parts[2]')} END"
+    db = f"CASE WHEN {names_from_src} THEN b.s_db ELSE {S.trim('try_element_at(b.t_parts, 1)')} END"
+    sch = f"CASE WHEN {names_from_src} THEN b.s_schema ELSE {S.trim('try_element_at(b.t_parts, 2)')} END"
+    tbl = f"CASE WHEN {names_from_src} THEN b.s_table ELSE {S.trim('try_element_at(b.t_parts, 3)')} END"
     op_txt = S.trim(S.vstr("b.op"))
     op_kind = (f"CASE WHEN {op_txt} IN ({', '.join(repr(o) for o in UPSERT_OPS)}) THEN 'upsert' "
                f"WHEN {op_txt} IN ({', '.join(repr(o) for o in DELETE_OPS)}) THEN 'delete' "

@@ -504,7 +504,7 @@ j AS (
            CASE WHEN s.db_name <> 'store_dogwood' AND s.total_cents IS DISTINCT FROM t.total_cents
                 THEN 'total_cents' END,
            CASE WHEN s.shipping_country IS DISTINCT FROM t.shipping_country THEN 'shipping_country' END],
-           x -> x IS NOT NULL) AS mism
+           lambda x: x IS NOT NULL) AS mism
   FROM src_orders s FULL OUTER JOIN t ON s.db_name = t.db_name AND s.id = t.id)
 SELECT database_name, id,
        CASE WHEN NOT tp THEN 'missing' WHEN NOT sp THEN 'extraneous'
