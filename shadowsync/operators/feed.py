@@ -268,12 +268,10 @@ def _route_and_type(df: DataFrame) -> DataFrame:
     ckey = ("concat('{', array_join(transform(dst.keycols, k -> concat(" + S.json_str("k") + ", ':', "
             "coalesce(try_element_at(transform(filter(w.typed, t -> t.name = k), t -> " + frag + "), 1), "
             "'null'))), ','), '}')")
-    row_json = ("concat('{', array_join(transform(w.typed, t -> concat(" + S.json_str("t.name")
-                + ", ':', " + frag + ")), ','), '}')")
     finish = ("transform(evs, w -> named_struct('pos', w.e.pos, 'op', w.e.op, 'hlc', w.e.hlc, "
               "'nk_err', w.nk_err, 'key_json', w.key_json, 'type_err', " + type_err + ", "
-              "'ckey', " + ckey + ", 'row_json', " + row_json + ", "
-              "'values', transform(w.typed, t -> named_struct('name', t.name, 'sv', t.t.sv))))")
+              "'ckey', " + ckey + ", "
+              "'typed', transform(w.typed, t -> named_struct('name', t.name, 'fam', t.fam, 'sv', t.t.sv))))")
     typed = (df.withColumn("tevs", _e(f"CASE WHEN dst IS NOT NULL THEN {nk} END"))
              .withColumn("tevs", _e(nk2.replace("transform(evs,", "transform(tevs,")))
              .withColumn("tevs", _e(nk3.replace("transform(evs,", "transform(tevs,")))
@@ -361,7 +359,7 @@ def project_typed_rows(decoded: DataFrame, dest_table: str, columns: dict[str, s
     ev = (decoded.filter((F.col("dst.dest_table") == dest_table) & F.col("route_error").isNull()
                          & ~F.exists("tevs", lambda e: e["nk_err"].isNotNull()))
           .select("request_seq", "mapping_id", F.inline("tevs")))
-    vals = F.map_from_entries(F.transform("values", lambda v: F.struct(v["name"], v["sv"])))
+    vals = F.map_from_entries(F.transform("typed", lambda v: F.struct(v["name"], v["sv"])))
     out = [F.col("request_seq"), F.col("pos").cast("int").alias("pos"), F.col("mapping_id"), F.col("op")]
     for name, dtype in columns.items():
         out.append(F.when(F.col("type_err").isNull(), F.try_element_at(vals, F.lit(name)).cast(dtype))
@@ -408,13 +406,21 @@ def profile_feed(decoded: DataFrame) -> DataFrame:
                     F.col("_first.pos").cast("int").alias("first_pos")))
 
 
+ROW_JSON_SQL = ("concat('{', array_join(transform(typed, t -> concat(" + S.json_str("t.name")
+                + ", ':', " + S.json_fragment("t.sv", "t.fam") + ")), ','), '}')")
+
+
 def changes(decoded: DataFrame) -> DataFrame:
     """Admitted row changes: one row per event of an accepted request, with
-    its destination, arrival position, commit time, typed key and image."""
+    its destination, arrival position, commit time, typed key and image.
+    The image columns are derived after the explode, so jobs that do not
+    select them do not compute them."""
     return (_typed_events(decoded).filter(F.col("outcome") == "accepted")
             .select("mapping_id", "dest_table", "table_order", "request_seq",
                     F.col("pos").cast("int").alias("pos"), "op", "hlc",
-                    F.col("ckey").alias("key_json"), "row_json", "values"))
+                    F.col("ckey").alias("key_json"), F.expr(ROW_JSON_SQL).alias("row_json"),
+                    F.transform("typed", lambda t: F.struct(t["name"].alias("name"), t["sv"].alias("sv")))
+                    .alias("values")))
 
 
 # ---------------------------------------------------------------- snapshot rows

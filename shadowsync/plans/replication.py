@@ -112,13 +112,17 @@ def validate_mappings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ collapse and apply
 
+def _narrow(changes: DataFrame) -> DataFrame:
+    return changes.select(*A.KEY, "request_seq", "pos", "op", "hlc")
+
+
 def collapse_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = A.collapse_changes(feed_changes(spark, tables_dir), "arrival")
+    c = A.collapse_changes(_narrow(feed_changes(spark, tables_dir)), "arrival")
     return c.select(*A.KEY, "op", "request_seq", "pos")
 
 
 def collapse_changes_by_hlc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = A.collapse_changes(feed_changes(spark, tables_dir), "hlc")
+    c = A.collapse_changes(_narrow(feed_changes(spark, tables_dir)), "hlc")
     return c.select(*A.KEY, "op", "hlc", "request_seq", "pos")
 
 
@@ -141,7 +145,7 @@ def stale_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_mutations(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     depths = A.table_depths(t["mapping_tables"], t["catalog_constraints"])
-    return A.order_mutations(A.collapse_changes(feed_changes(spark, tables_dir)), depths)
+    return A.order_mutations(A.collapse_changes(_narrow(feed_changes(spark, tables_dir))), depths)
 
 
 def append_keyless(spark: SparkSession, tables_dir: str) -> DataFrame:
