@@ -26,5 +26,10 @@ def read_changefeed(spark: SparkSession, tables_dir: str, streaming: bool = Fals
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(tables_dir).dropDuplicates(["request_seq"])
+    # Decoding costs far more CPU than the bytes suggest, so the requests are
+    # hash-partitioned on request_seq to the configured shuffle parallelism
+    # (adaptive execution would otherwise fold small inputs into one task);
+    # the de-duplication then needs no further exchange.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (spark.read.schema(REQUESTS_SCHEMA).parquet(table_path(tables_dir, "feed_requests"))
-            .dropDuplicates(["request_seq"]))
+            .repartition(parts, "request_seq").dropDuplicates(["request_seq"]))
