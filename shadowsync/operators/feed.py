@@ -312,8 +312,8 @@ def classify_requests(decoded: DataFrame) -> DataFrame:
 
 
 def _events(decoded: DataFrame) -> DataFrame:
-    return (decoded.filter(F.col("kind") == "row_batch")
-            .select("request_seq", "mapping_id", F.inline("evs")))
+    # ``evs`` is NULL unless the request is a row batch, so no filter is needed.
+    return decoded.select("request_seq", "mapping_id", F.inline("evs"))
 
 
 def decode_events(decoded: DataFrame) -> DataFrame:
@@ -440,42 +440,113 @@ def _image_outputs(arr: str, keycols: str) -> dict[str, str]:
     }
 
 
-def snapshot_changes(snapshot: DataFrame, source_table: str, specs: DataFrame, side: str = "source",
-                     db_col: str = "db_name", request_seq: int = -(2 ** 63)) -> DataFrame:
+def snapshot_changes(snapshot: DataFrame, source_table: str, mapping_tables: DataFrame,
+                     catalog_columns: DataFrame, side: str = "source", db_col: str = "db_name",
+                     request_seq: int = -(2 ** 63), max_tables: int = MAX_SPEC_ROWS) -> DataFrame:
     """Rows of a table snapshot as upsert changes of each mapping that maps
     ``source_table``, typed for the mapping's destination table.
 
     ``side='source'`` takes the rows of the mapping's source database;
     ``side='target'`` those of its destination database.  Columns are matched
-    by name: destination columns the snapshot lacks are NULL, snapshot
-    columns the destination lacks are dropped, and JSON text becomes its JSON
-    value for a JSON column (the JSON literal null included).  Changes get
-    ``request_seq`` (by default before every delivery) and position 0."""
-    sp = (specs.select("mapping_id", "spec_source_database",
-                       F.expr(f"try_element_at(filter(spec_tables, t -> t.source_table = '{source_table}'), 1)")
-                       .alias("dst"))
-          .filter(F.col("dst").isNotNull()))
-    db = F.col("spec_source_database") if side == "source" else F.col("dst.dest_database")
-    sp = sp.withColumn("_db", db)
-    cols = [c for c in snapshot.columns if c != db_col]
-    text = []
-    for c in cols:
-        dtype = snapshot.schema[c].dataType.typeName()
-        v = F.expr(S.iso_utc(f"`{c}`")) if dtype == "timestamp" else F.col(c).cast("string")
-        text += [F.lit(c), v]
-    j = snapshot.join(bounded_broadcast(sp), F.col(db_col) == F.col("_db"))
-    j = j.select("mapping_id", "dst", F.create_map(*text).alias("_raw"))
-    img = ("map_from_entries(transform(dst.cols, c -> struct(c.name, CASE WHEN c.fam = 'json' "
-           "THEN try_parse_json(try_element_at(_raw, c.name)) "
-           "ELSE cast(try_element_at(_raw, c.name) AS variant) END)))")
-    typed_one = S.typed_value("try_element_at(_img, c.name)", "c", json_null_is_null=False)
-    typed = ("transform(dst.cols, c -> named_struct('name', c.name, 'fam', c.fam, 'pk', c.pk_position, "
-             f"'nn', c.not_null, 't', {typed_one}))")
-    out = _image_outputs("_typed", "dst.keycols")
-    return (j.withColumn("_img", F.expr(img)).withColumn("_typed", F.expr(typed))
-            .select("mapping_id", F.col("dst.dest_table").alias("dest_table"),
-                    F.col("dst.table_order").alias("table_order"),
+    by name: destination columns the snapshot lacks are NULL, snapshot columns
+    the destination lacks are dropped, and JSON text becomes its canonical
+    JSON value for a JSON column (the JSON literal null included).  Changes
+    get ``request_seq`` (by default before every delivery) and position 0.
+
+    The snapshot columns are already typed, so the conversion is planned on
+    the driver from the catalog (a few rows per mapped column) as ordinary
+    column expressions, one branch per mapping."""
+    spark = snapshot.sparkSession
+    maps = (mapping_tables.filter(F.col("source_table") == source_table).dropDuplicates()
+            .limit(max_tables + 1).collect())
+    if len(maps) > max_tables:
+        raise ValueError("mapping configuration too large to plan on the driver")
+    dests = {(m.dest_database, m.dest_schema, m.dest_table) for m in maps}
+    cols = (catalog_columns.filter(F.col("side") == "target")
+            .select("database_name", "schema_name", "table_name", "ordinal", "column_name", "sql_type",
+                    "type_kind", "pk_position").collect())
+    spec: dict[tuple, list] = {}
+    for r in cols:
+        if (r.database_name, r.schema_name, r.table_name) in dests:
+            spec.setdefault((r.database_name, r.schema_name, r.table_name), []).append(r)
+    present = {c: snapshot.schema[c].dataType.typeName() for c in snapshot.columns}
+    rows = []
+    names: list[str] = []
+    branches = {"key_json": None, "row_json": None, "values": None}
+    for m in maps:
+        db = m.source_database if side == "source" else m.dest_database
+        rows.append((m.mapping_id, db, m.dest_table, m.table_order))
+        dcols = sorted(spec.get((m.dest_database, m.dest_schema, m.dest_table), []), key=lambda r: r.ordinal)
+        typed = {}
+        for r in dcols:
+            fam = S.family(r.sql_type, r.type_kind)
+            typed[r.column_name] = (_snapshot_value(r.column_name, present.get(r.column_name), fam, r.sql_type),
+                                    fam)
+        frag = lambda name: F.expr(S.json_fragment(f"`__sv_{name}`", f"'{typed[name][1]}'"))
+        key_cols = [r.column_name for r in sorted((r for r in dcols if r.pk_position is not None),
+                                                   key=lambda r: r.pk_position)]
+        names += [n for n in typed if n not in names]
+        kj = F.concat(F.lit("{"), F.concat_ws(",", *[F.concat(F.lit(_json_name(k) + ":"), frag(k))
+                                                      for k in key_cols]), F.lit("}"))
+        rj = F.concat(F.lit("{"), F.concat_ws(",", *[F.concat(F.lit(_json_name(n) + ":"), frag(n))
+                                                      for n in typed]), F.lit("}"))
+        vals = F.array(*[F.struct(F.lit(n).alias("name"), F.col(f"__sv_{n}").alias("sv")) for n in typed])
+        cond = F.col("mapping_id") == m.mapping_id
+        for name, expr in (("key_json", kj), ("row_json", rj), ("values", vals)):
+            b = branches[name]
+            branches[name] = F.when(cond, expr) if b is None else b.when(cond, expr)
+    if not rows:
+        return spark.createDataFrame([], "mapping_id string, dest_table string, table_order int, request_seq long, "
+                                         "pos int, op string, hlc decimal(38,10), key_json string, "
+                                         "row_json string, values array<struct<name:string,sv:string>>")
+    targets = spark.createDataFrame(rows, "mapping_id string, _db string, dest_table string, table_order int")
+    j = snapshot.join(F.broadcast(targets), F.col(db_col) == F.col("_db"))
+    svs = []
+    for name in names:
+        parts = None
+        for m in maps:
+            dcols = spec.get((m.dest_database, m.dest_schema, m.dest_table), [])
+            r = next((r for r in dcols if r.column_name == name), None)
+            if r is None:
+                continue
+            v = _snapshot_value(name, present.get(name), S.family(r.sql_type, r.type_kind), r.sql_type)
+            cond = F.col("mapping_id") == m.mapping_id
+            parts = F.when(cond, v) if parts is None else parts.when(cond, v)
+        svs.append(parts.alias(f"__sv_{name}"))
+    return (j.select("mapping_id", "dest_table", "table_order", *svs)
+            .select("mapping_id", "dest_table", "table_order",
                     F.lit(request_seq).cast("bigint").alias("request_seq"), F.lit(0).alias("pos"),
                     F.lit("upsert").alias("op"), F.lit(None).cast("decimal(38,10)").alias("hlc"),
-                    F.expr(out["key_json"]).alias("key_json"), F.expr(out["row_json"]).alias("row_json"),
-                    F.expr(out["values"]).alias("values")))
+                    branches["key_json"].alias("key_json"), branches["row_json"].alias("row_json"),
+                    branches["values"].alias("values")))
+
+
+def _json_name(name: str) -> str:
+    return '"' + name.replace("\\", "\\\\").replace('"', '\\"') + '"'
+
+
+def _snapshot_value(name: str, dtype: str | None, fam: str, sql_type: str):
+    """Typed text of a snapshot column for a destination column family."""
+    if dtype is None:
+        return F.lit(None).cast("string")
+    c = F.col(name)
+    if fam == "int":
+        lo, hi = S.INT_RANGES.get(sql_type.lower(), S.INT_RANGES["int8"])
+        n = c.cast("decimal(38,0)") if dtype != "string" else F.expr(f"try_cast(trim(`{name}`) AS decimal(38,0))")
+        return F.when(n.between(lo, hi), n.cast("bigint").cast("string"))
+    if fam == "float":
+        return c.cast("double").cast("string")
+    if fam == "bool":
+        return c.cast("boolean").cast("string")
+    if fam == "timestamp":
+        ts = c if dtype == "timestamp" else F.expr(f"try_cast(`{name}` AS timestamp)")
+        return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz")),
+                             "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    if fam == "date":
+        return c.cast("date").cast("string")
+    if fam == "json":
+        return F.expr(S.canonical_json_text(f"`{name}`"))
+    if dtype == "timestamp":
+        return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast("timestamp_ntz")),
+                             "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    return c.cast("string")

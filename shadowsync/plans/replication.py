@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from ..operators import apply as A
 from ..operators import config as C
@@ -36,11 +37,23 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/shadowsync/{job}/{uuid.uuid4().hex}"
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """Persist a decoded frame so that filters on its derived columns do not
+    re-evaluate the decoding (the optimizer would otherwise substitute the
+    decoding expressions into each pushed-down filter)."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct landed requests, decoded against the mapping configuration."""
     t = Tables(spark, tables_dir)
     requests = read_changefeed(spark, tables_dir)
-    return FD.decode(requests, t["mapping_tables"], t["catalog_columns"])
+    return materialized(FD.decode(requests, t["mapping_tables"], t["catalog_columns"]))
+
+
+def decoded_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct landed requests with body checks and event decoding only."""
+    return materialized(FD.decode(read_changefeed(spark, tables_dir)))
 
 
 def feed_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,15 +67,15 @@ def read_changefeed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classify_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FD.classify_requests(FD.decode(read_changefeed(spark, tables_dir)))
+    return FD.classify_requests(decoded_bodies(spark, tables_dir))
 
 
 def decode_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FD.decode_events(FD.decode(read_changefeed(spark, tables_dir)))
+    return FD.decode_events(decoded_bodies(spark, tables_dir))
 
 
 def resolve_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FD.resolve_source(FD.decode(read_changefeed(spark, tables_dir)))
+    return FD.resolve_source(decoded_bodies(spark, tables_dir))
 
 
 def route_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,7 +99,7 @@ def dead_letter_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FD.profile_feed(FD.decode(read_changefeed(spark, tables_dir)))
+    return FD.profile_feed(decoded_bodies(spark, tables_dir))
 
 
 def audit_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
