@@ -197,7 +197,7 @@ def _stage_errors() -> str:
     ok = "c.isobj AND c.src_err IS NULL"
     return ("transform(evs, c -> named_struct("
             "'pos', c.pos, 'key', c.key, 'after', c.after, 'ev_kind', c.ev_kind, "
-            f"'hlc', CASE WHEN ({err}) IS NULL THEN c.hlc END, "
+            "'hlc', c.hlc, "
             f"'src_err', CASE WHEN c.isobj THEN c.src_err END, "
             f"'database_name', CASE WHEN {ok} THEN c.database_name END, "
             f"'schema_name', CASE WHEN {ok} THEN {unquote_s} END, "

@@ -261,3 +261,23 @@ g AS (
   FROM r)
 SELECT * FROM g WHERE attempts >= 2
 """
+
+# First problem of each mapping row against the target catalog.
+VALIDATE_MAPPINGS_SQL = """
+WITH m AS (SELECT DISTINCT * FROM mapping_tables),
+dbs AS (SELECT mapping_id, count(DISTINCT source_database) + count(DISTINCT dest_database) AS n FROM m
+        GROUP BY mapping_id),
+dup AS (SELECT mapping_id, source_schema, source_table, count(*) AS n FROM m GROUP BY ALL),
+tabs AS (SELECT DISTINCT database_name, schema_name, table_name FROM catalog_columns WHERE side = 'target'),
+own AS (SELECT dest_database, dest_schema, dest_table, count(DISTINCT mapping_id) AS n FROM m GROUP BY ALL)
+SELECT m.mapping_id, m.source_table, m.dest_table,
+       CASE WHEN dbs.n > 2 THEN 'conflicting_mapping'
+            WHEN dup.n > 1 THEN 'duplicate_table'
+            WHEN tabs.table_name IS NULL THEN 'missing_destination_table'
+            WHEN own.n > 1 THEN 'shared_destination' END AS problem
+FROM m JOIN dbs USING (mapping_id)
+JOIN dup USING (mapping_id, source_schema, source_table)
+JOIN own USING (dest_database, dest_schema, dest_table)
+LEFT JOIN tabs ON tabs.database_name = m.dest_database AND tabs.schema_name = m.dest_schema
+              AND tabs.table_name = m.dest_table
+"""

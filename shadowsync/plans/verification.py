@@ -41,11 +41,13 @@ def common_tables(catalog: DataFrame) -> DataFrame:
     return CAT.diff_table_lists(catalog).filter(F.col("status") == "common")
 
 
-def table_diff(spark: SparkSession, tables_dir: str, table: str,
-               tables: DataFrame | None = None) -> tuple[DataFrame | None, list[CMP.PairPlan]]:
+def table_diff(spark: SparkSession, tables_dir: str, table: str, tables: DataFrame | None = None,
+               all_plans: list[CMP.PairPlan] | None = None) -> tuple[DataFrame | None, list[CMP.PairPlan]]:
     """Row diff of one logical table over every verifiable database pair."""
     t = Tables(spark, tables_dir)
-    plans = [p for p in CMP.plan_pairs(t["catalog_columns"], tables) if p.table_name == table]
+    if all_plans is None:
+        all_plans = CMP.plan_pairs(t["catalog_columns"], tables)
+    plans = [p for p in all_plans if p.table_name == table]
     if not plans:
         return None, []
     src_name, dst_name = SNAPSHOTS[table]
@@ -229,8 +231,9 @@ def mismatched_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 def all_diffs(spark: SparkSession, tables_dir: str, tables: DataFrame | None = None
               ) -> list[tuple[str, DataFrame, list[CMP.PairPlan]]]:
     out = []
+    all_plans = CMP.plan_pairs(Tables(spark, tables_dir)["catalog_columns"], tables)
     for table in ("customers", "orders", "order_items"):
-        d, plans = table_diff(spark, tables_dir, table, tables)
+        d, plans = table_diff(spark, tables_dir, table, tables, all_plans)
         if d is not None:
             out.append((table, d, plans))
     return out
@@ -518,3 +521,64 @@ EXTRANEOUS_ROWS_SQL = """
 SELECT DISTINCT t.db_name AS database_name, t.id FROM dst_orders t
 WHERE NOT EXISTS (SELECT 1 FROM src_orders s WHERE s.db_name = t.db_name AND s.id = t.id)
 """
+
+# Source orders without a target row, with the compared values (columns a
+# pair does not compare are NULL).
+MISSING_ROWS_SQL = """
+SELECT s.db_name AS database_name, s.id, s.customer_id, s.order_number,
+       CASE WHEN s.db_name = 'store_fir' THEN NULL ELSE s.status END AS status,
+       s.created_at, s.paid_at,
+       CASE WHEN s.db_name = 'store_dogwood' THEN NULL ELSE s.total_cents END AS total_cents,
+       s.shipping_country
+FROM src_orders s
+WHERE NOT EXISTS (SELECT 1 FROM dst_orders t WHERE t.db_name = s.db_name AND t.id = s.id)
+"""
+
+_COMMON_TABLES_SQL = """
+WITH s AS (SELECT DISTINCT lower(database_name) AS d, lower(schema_name) AS sc, lower(table_name) AS t
+           FROM catalog_columns WHERE side = 'source'),
+     t AS (SELECT DISTINCT lower(database_name) AS d, lower(schema_name) AS sc, lower(table_name) AS t
+           FROM catalog_columns WHERE side = 'target'),
+     c AS (SELECT s.d AS database_name, s.sc AS schema_name, s.t AS table_name FROM s JOIN t USING (d, sc, t))
+"""
+
+# Common tables kept by the include/exclude regexes of REGEX_SELECTION.
+SELECT_TABLES_SQL = _COMMON_TABLES_SQL + """
+SELECT * FROM c
+WHERE regexp_matches(schema_name, '.*') AND regexp_matches(table_name, 'order|cust')
+  AND NOT (regexp_matches(schema_name, 'pub') AND regexp_matches(table_name, 'items$'))
+"""
+
+# Common tables matched by the glob selector of GLOB_SELECTORS.
+SELECT_TABLES_GLOB_SQL = _COMMON_TABLES_SQL + """
+SELECT * FROM c
+WHERE regexp_full_match(database_name, 'store_[a-d].*') AND schema_name = 'public'
+  AND regexp_full_match(table_name, 'order.')
+"""
+
+# Per-table sums of each shard's last summary line, and run completion.
+SUMMARIZE_VERIFY_LOGS_SQL = """
+WITH j AS (
+  SELECT run_id, line_no, CAST(line AS JSON) AS v FROM verify_logs
+  WHERE json_valid(line) AND json_type(CAST(line AS JSON)) = 'OBJECT'),
+e AS (
+  SELECT run_id, line_no, v->>'event' AS event, v->>'database' AS database_name, v->>'schema' AS schema_name,
+         v->>'table' AS table_name, CAST(v->>'shard' AS BIGINT) AS shard,
+         CAST(v->>'rows_verified' AS BIGINT) AS rows_verified, CAST(v->>'rows_ok' AS BIGINT) AS rows_ok,
+         CAST(v->>'rows_conditional' AS BIGINT) AS rows_conditional,
+         CAST(v->>'rows_missing' AS BIGINT) AS rows_missing,
+         CAST(v->>'rows_mismatched' AS BIGINT) AS rows_mismatched,
+         CAST(v->>'columns_mismatched' AS BIGINT) AS columns_mismatched,
+         CAST(v->>'rows_extraneous' AS BIGINT) AS rows_extraneous
+  FROM j),
+last AS (
+  SELECT * FROM e WHERE event = 'table_summary'
+  QUALIFY row_number() OVER (PARTITION BY run_id, database_name, schema_name, table_name, shard
+                             ORDER BY line_no DESC) = 1)
+SELECT run_id, database_name, schema_name, table_name, count(DISTINCT shard) AS shards,
+       sum(rows_verified) AS rows_verified, sum(rows_ok) AS rows_ok, sum(rows_conditional) AS rows_conditional,
+       sum(rows_missing) AS rows_missing, sum(rows_mismatched) AS rows_mismatched,
+       sum(columns_mismatched) AS columns_mismatched, sum(rows_extraneous) AS rows_extraneous,
+       run_id IN (SELECT run_id FROM e WHERE event = 'run_complete') AS completed
+FROM last GROUP BY run_id, database_name, schema_name, table_name
+"""

@@ -18,9 +18,19 @@ CASES = [
     (V.shard_by_key, V.SHARD_BY_KEY_SQL),
     (V.diff_rows, V.DIFF_ROWS_SQL),
     (V.extraneous_rows, V.EXTRANEOUS_ROWS_SQL),
+    (V.missing_rows, V.MISSING_ROWS_SQL),
+    (V.select_tables, V.SELECT_TABLES_SQL),
+    (V.select_tables_glob, V.SELECT_TABLES_GLOB_SQL),
+    (V.summarize_verify_logs, V.SUMMARIZE_VERIFY_LOGS_SQL),
+    (R.validate_mappings, R.VALIDATE_MAPPINGS_SQL),
 ]
 
 
+# Twins whose SQL spells out which columns the regular catalog compares; the
+# odd copy of the catalog changes that plan.
+CATALOG_BOUND = {V.diff_rows, V.missing_rows, V.extraneous_rows}
+
+
 def norm(v):
     if isinstance(v, list):
         return tuple(v)
@@ -29,9 +39,12 @@ def norm(v):
     return v
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_sql(spark, data_root, query, sql):
-    d = os.path.join(data_root, "sf0.001")
+def test_matches_sql(spark, data_root, query, sql, scale):
+    if scale == "odd" and query in CATALOG_BOUND:
+        pytest.skip("the SQL states the regular catalog's comparison plan")
+    d = os.path.join(data_root, scale)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for path in glob.glob(os.path.join(d, "*.parquet")):
