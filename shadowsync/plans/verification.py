@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
+from pyspark.storagelevel import StorageLevel
 
 from ..functions import sql as S
 from ..operators import catalog as CAT
@@ -235,7 +236,8 @@ def all_diffs(spark: SparkSession, tables_dir: str, tables: DataFrame | None = N
     for table in ("customers", "orders", "order_items"):
         d, plans = table_diff(spark, tables_dir, table, tables, all_plans)
         if d is not None:
-            out.append((table, d, plans))
+            # A job reads each diff for its summary and its findings: keep it.
+            out.append((table, d.persist(StorageLevel.MEMORY_AND_DISK), plans))
     return out
 
 

@@ -59,3 +59,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def store_root(spark: SparkSession, name: str) -> str:
     """A folder for job output under the shared checkpoint folder."""
     return os.path.join(ensure_checkpoint_dir(spark), name)
+
+
+def write_through(df, name: str = "stage"):
+    """Cut lineage by writing ``df`` as Parquet into a fresh folder under the
+    shared checkpoint folder and reading it back.  Cheaper than RDD
+    checkpointing for wide rows, and it survives lost executors."""
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/shadowsync/stages/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
