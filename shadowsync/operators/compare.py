@@ -244,9 +244,7 @@ def incomparable_columns(diff: DataFrame, table_name: str) -> DataFrame:
     """Each incomparable column once, with the smallest key where it occurs;
     rows with a real mismatch do not count."""
     return (diff.filter(F.col("status") == "conditional_success")
-            .select("database_name", "key_json", *[c for c in diff.columns if c not in ("key_json",)
-                                                    and c in ()],
-                    F.explode("incomparable_columns").alias("column_name"))
+            .select("database_name", "key_json", F.explode("incomparable_columns").alias("column_name"))
             .groupBy("database_name", "column_name")
             .agg(F.min("key_json").alias("first_key_json"))
             .select("database_name", F.lit(table_name).alias("table_name"), "column_name", "first_key_json"))
