@@ -169,12 +169,15 @@ def diff_rows(src: DataFrame, tgt: DataFrame, plans: list[PairPlan], db_col: str
         modes = {db: cp.mode for db, cp in per_db.items() if cp is not None}
         same_type = len({_NATIVE.get(m, "string") for m in modes.values()}) == 1
         s_expr, t_expr = None, None
+        by_mode: dict[str, list[str]] = {}
         for db, mode in modes.items():
+            by_mode.setdefault(mode, []).append(db)
+        for mode, mode_dbs in by_mode.items():
             sv = _align(F.col(name), name, mode, "s") if name in src_cols else F.lit(None)
             tv = _align(F.col(name), name, mode, "t") if name in tgt_cols else F.lit(None)
             if not same_type:
                 sv, tv = sv.cast("string"), tv.cast("string")
-            cond = F.col(db_col) == db
+            cond = F.col(db_col).isin(*mode_dbs)
             s_expr = F.when(cond, sv) if s_expr is None else s_expr.when(cond, sv)
             t_expr = F.when(cond, tv) if t_expr is None else t_expr.when(cond, tv)
         compared = F.col("database_name").isin(*modes.keys())

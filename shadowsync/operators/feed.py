@@ -455,7 +455,7 @@ def snapshot_changes(snapshot: DataFrame, source_table: str, mapping_tables: Dat
 
     The snapshot columns are already typed, so the conversion is planned on
     the driver from the catalog (a few rows per mapped column) as ordinary
-    column expressions, one branch per mapping."""
+    column expressions, one branch per distinct destination layout."""
     spark = snapshot.sparkSession
     maps = (mapping_tables.filter(F.col("source_table") == source_table).dropDuplicates()
             .limit(max_tables + 1).collect())
@@ -471,46 +471,47 @@ def snapshot_changes(snapshot: DataFrame, source_table: str, mapping_tables: Dat
             spec.setdefault((r.database_name, r.schema_name, r.table_name), []).append(r)
     present = {c: snapshot.schema[c].dataType.typeName() for c in snapshot.columns}
     rows = []
-    names: list[str] = []
-    branches = {"key_json": None, "row_json": None, "values": None}
+    # Mappings whose destination tables have the same columns share one branch.
+    groups: dict[tuple, list[str]] = {}
     for m in maps:
         db = m.source_database if side == "source" else m.dest_database
         rows.append((m.mapping_id, db, m.dest_table, m.table_order))
         dcols = sorted(spec.get((m.dest_database, m.dest_schema, m.dest_table), []), key=lambda r: r.ordinal)
-        typed = {}
-        for r in dcols:
-            fam = S.family(r.sql_type, r.type_kind)
-            typed[r.column_name] = (_snapshot_value(r.column_name, present.get(r.column_name), fam, r.sql_type),
-                                    fam)
-        frag = lambda name: F.expr(S.json_fragment(f"`__sv_{name}`", f"'{typed[name][1]}'"))
-        key_cols = [r.column_name for r in sorted((r for r in dcols if r.pk_position is not None),
-                                                   key=lambda r: r.pk_position)]
-        names += [n for n in typed if n not in names]
+        sig = tuple((r.column_name, S.family(r.sql_type, r.type_kind), r.sql_type.lower(), r.pk_position)
+                    for r in dcols)
+        groups.setdefault(sig, []).append(m.mapping_id)
+    if not rows:
+        return spark.createDataFrame([], "mapping_id string, dest_table string, table_order int, request_seq long, "
+                                         "pos int, op string, hlc decimal(38,10), key_json string, "
+                                         "row_json string, values array<struct<name:string,sv:string>>")
+    names: list[str] = []
+    per_column: dict[str, dict[tuple, list[str]]] = {}
+    branches = {"key_json": None, "row_json": None, "values": None}
+    for sig, ids in groups.items():
+        fams = {name: fam for name, fam, _, _ in sig}
+        frag = lambda name: F.expr(S.json_fragment(f"`__sv_{name}`", f"'{fams[name]}'"))
+        key_cols = [name for name, _, _, pk in sorted((c for c in sig if c[3] is not None), key=lambda c: c[3])]
+        for name, fam, sql_type, _ in sig:
+            if name not in names:
+                names.append(name)
+            per_column.setdefault(name, {}).setdefault((fam, sql_type), []).extend(ids)
         kj = F.concat(F.lit("{"), F.concat_ws(",", *[F.concat(F.lit(_json_name(k) + ":"), frag(k))
                                                       for k in key_cols]), F.lit("}"))
         rj = F.concat(F.lit("{"), F.concat_ws(",", *[F.concat(F.lit(_json_name(n) + ":"), frag(n))
-                                                      for n in typed]), F.lit("}"))
-        vals = F.array(*[F.struct(F.lit(n).alias("name"), F.col(f"__sv_{n}").alias("sv")) for n in typed])
-        cond = F.col("mapping_id") == m.mapping_id
+                                                      for n, _, _, _ in sig]), F.lit("}"))
+        vals = F.array(*[F.struct(F.lit(n).alias("name"), F.col(f"__sv_{n}").alias("sv")) for n, _, _, _ in sig])
+        cond = F.col("mapping_id").isin(*ids)
         for name, expr in (("key_json", kj), ("row_json", rj), ("values", vals)):
             b = branches[name]
             branches[name] = F.when(cond, expr) if b is None else b.when(cond, expr)
-    if not rows:
-        return spark.createDataFrame([], "mapping_id string, dest_table string, table_order int, request_seq long, "
-                                         "pos int, op string, hlc decimal(38,10), key_json string, "
-                                         "row_json string, values array<struct<name:string,sv:string>>")
     targets = spark.createDataFrame(rows, "mapping_id string, _db string, dest_table string, table_order int")
     j = snapshot.join(F.broadcast(targets), F.col(db_col) == F.col("_db"))
     svs = []
     for name in names:
         parts = None
-        for m in maps:
-            dcols = spec.get((m.dest_database, m.dest_schema, m.dest_table), [])
-            r = next((r for r in dcols if r.column_name == name), None)
-            if r is None:
-                continue
-            v = _snapshot_value(name, present.get(name), S.family(r.sql_type, r.type_kind), r.sql_type)
-            cond = F.col("mapping_id") == m.mapping_id
+        for (fam, sql_type), ids in per_column[name].items():
+            v = _snapshot_value(name, present.get(name), fam, sql_type)
+            cond = F.col("mapping_id").isin(*ids)
             parts = F.when(cond, v) if parts is None else parts.when(cond, v)
         svs.append(parts.alias(f"__sv_{name}"))
     return (j.select("mapping_id", "dest_table", "table_order", *svs)
