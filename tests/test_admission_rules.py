@@ -10,7 +10,7 @@ import pytest
 
 from shadowsync.plans import replication as R
 from shadowsync.sources.tables import Tables
-from tests.test_event_rules import decide, source_of
+from test_event_rules import decide, source_of
 
 INT_RANGES = {"int2": (-32768, 32767), "int4": (-2**31, 2**31 - 1), "int8": (-2**63, 2**63 - 1)}
 ISO = re.compile(r"\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|z|[+-]\d{2}(:?\d{2})?)\s*")
