@@ -173,49 +173,67 @@ def append_keyless(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ batch replication
 
+# Hash buckets of the collapsed state; a run rewrites only the buckets its
+# changes touch.
+STATE_BUCKETS = 64
+
+
 def replicate(spark: SparkSession, requests: DataFrame, mapping_tables: DataFrame,
-              catalog_columns: DataFrame, store_root: str, meta: dict | None = None) -> dict:
+              catalog_columns: DataFrame, store_root: str, meta: dict | None = None,
+              buckets: int = STATE_BUCKETS) -> dict:
     """Fold landed requests into the shadow tables of a store.
 
     The store keeps the collapsed state of every key (deletes as tombstones),
     the request ids already applied, the dead letters and the watermark
     requests.  Requests already applied are skipped and the new changes are
-    collapsed together with the stored state, so any split of the feed into
-    runs -- in any order, repeated or not -- gives the same shadows."""
+    collapsed together with the stored state of the keys' hash buckets, so any
+    split of the feed into runs -- in any order, repeated or not -- gives the
+    same shadows, and a run rewrites only the buckets it touches."""
     C.require_valid_mappings(mapping_tables, catalog_columns)
     store = TableStore(spark, store_root)
-    prior = store.latest()
+    version, token, prior = store.begin()
     applied = store.read(prior, "applied")
     new = requests if applied is None else requests.join(applied.select("request_seq"), "request_seq", "left_anti")
-    dec = FD.decode(new, mapping_tables, catalog_columns).cache()
+    dec = FD.decode(new, mapping_tables, catalog_columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if dec.isEmpty():
             return prior or {}
-        changes = FD.changes(dec).select(*A.KEY, "request_seq", "pos", "op", "hlc", "row_json", "values")
-        state = store.read(prior, "state")
-        if state is not None:
-            changes = changes.unionByName(state)
-        state = A.collapse_changes(changes, "arrival").select(*A.KEY, "request_seq", "pos", "op", "hlc",
-                                                               "row_json", "values")
+        cols = [*A.KEY, "request_seq", "pos", "op", "hlc", "row_json", "values"]
+        bucket = F.pmod(F.xxhash64(*A.KEY), F.lit(buckets)).cast("int")
+        changes = FD.changes(dec).select(*cols).withColumn("bucket", bucket).persist(StorageLevel.MEMORY_AND_DISK)
+        touched = sorted(r.bucket for r in changes.select("bucket").distinct().collect())
+        parts = dict((prior or {}).get("state_buckets", {}))
+        old_paths = [parts[str(b)] for b in touched if str(b) in parts]
+        if old_paths:
+            old = spark.read.parquet(*old_paths).select(*cols).withColumn("bucket", bucket)
+            changes = changes.unionByName(old)
+        state = A.collapse_changes(changes, "arrival").select(*cols).withColumn("bucket", bucket)
+        state_path = store.path("state", version, token)
+        state.write.mode("errorifexists").partitionBy("bucket").parquet(state_path)
+        for b in touched:
+            parts[str(b)] = f"{state_path}/bucket={b}"
         tables = {
-            "state": state,
             "dead_letters": FD.dead_letters(dec),
             "watermark_requests": (dec.filter((F.col("kind") == "resolved") & F.col("spec_tables").isNotNull())
                                    .select("request_seq", "mapping_id", "resolved")),
             "applied": dec.select("request_seq", "mapping_id", "outcome"),
         }
-        for name in ("dead_letters", "watermark_requests", "applied"):
-            old = store.read(prior, name)
-            if old is not None:
-                tables[name] = old.unionByName(tables[name])
-        return store.publish(tables, dict(meta or {}), partition_by={"state": ["mapping_id", "dest_table"]})
+        # Append-only tables: each version adds a folder of its new rows.
+        paths = {}
+        for name, df in tables.items():
+            folder = store.path(name, version, token)
+            df.write.mode("errorifexists").parquet(folder)
+            paths[name] = list((prior or {}).get("tables", {}).get(name, [])) + [folder]
+        changes.unpersist()
+        return store.commit(version, token, paths, {**(meta or {}), "state_buckets": parts})
     finally:
         dec.unpersist()
 
 
 def stored_shadow(spark: SparkSession, manifest: dict) -> DataFrame:
     """Shadow rows of a published store version."""
-    state = spark.read.parquet(manifest["tables"]["state"])
+    paths = list(manifest["state_buckets"].values())
+    state = spark.read.parquet(*paths)
     return state.filter(F.col("op") == "upsert").select(*A.KEY, "row_json", "values")
 
 
@@ -223,9 +241,9 @@ def stored_watermarks(spark: SparkSession, manifest: dict, withhold_after_reject
     """Received watermarks of a published store version.  With
     ``withhold_after_reject``, a mapping's watermarks from its first dead
     letter on are not counted (rejected deliveries are never sent again)."""
-    wm = spark.read.parquet(manifest["tables"]["watermark_requests"]).withColumn("_v", P.watermark_value())
+    wm = spark.read.parquet(*manifest["tables"]["watermark_requests"]).withColumn("_v", P.watermark_value())
     if withhold_after_reject:
-        first_bad = (spark.read.parquet(manifest["tables"]["dead_letters"]).groupBy("mapping_id")
+        first_bad = (spark.read.parquet(*manifest["tables"]["dead_letters"]).groupBy("mapping_id")
                      .agg(F.min("request_seq").alias("_first_bad")))
         wm = (wm.join(first_bad, "mapping_id", "left")
               .filter(F.col("_first_bad").isNull() | (F.col("request_seq") < F.col("_first_bad"))))
