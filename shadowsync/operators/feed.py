@@ -135,7 +135,8 @@ def _stage_fields() -> str:
 
 def _stage_names() -> str:
     def member(name: str) -> str:
-        return f"nullif({S.trim(S.vstr(f'try_variant_get(a.src, {chr(39)}$.{name}{chr(39)}, {chr(39)}variant{chr(39)})'))}, '')"
+        field = "try_variant_get(a.src, '$." + name + "', 'variant')"
+        return f"nullif({S.trim(S.vstr(field))}, '')"
     topic = S.trim(S.vstr("a.topic"))
     return ("transform(evs, a -> named_struct("
             "'pos', a.pos, 'isobj', a.isobj, 'src', a.src, 'op', a.op, 'key', a.key, "

@@ -16,8 +16,8 @@ def strict_json_object(text_col: str) -> F.Column:
     w = (f"try_parse_json(concat('[', {text_col}, ',\"', sha2({text_col}, 256), '\"]'))")
     ok = (f"coalesce(try_variant_get({w}, '$[1]', 'string') = sha2({text_col}, 256) "
           f"AND try_variant_get({w}, '$[2]', 'variant') IS NULL, false)")
-    return F.expr(f"CASE WHEN {ok} AND {S.vkind(f'variant_get({w}, {chr(39)}$[0]{chr(39)})')} = 'OBJECT' "
-                  f"THEN variant_get({w}, '$[0]') END")
+    first = f"variant_get({w}, '$[0]')"
+    return F.expr(f"CASE WHEN {ok} AND {S.vkind(first)} = 'OBJECT' THEN {first} END")
 
 
 def summarize_verify_logs(logs: DataFrame) -> DataFrame:
