@@ -26,10 +26,11 @@ def read_changefeed(spark: SparkSession, tables_dir: str, streaming: bool = Fals
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(tables_dir).dropDuplicates(["request_seq"])
-    # Decoding costs far more CPU than the bytes suggest, so the requests are
-    # hash-partitioned on request_seq to the configured shuffle parallelism
-    # (adaptive execution would otherwise fold small inputs into one task);
-    # the de-duplication then needs no further exchange.
+    # Copies are dropped first, so map-side combining removes them before any
+    # shuffle (a request landed many times never crowds one task).  Decoding
+    # then costs far more CPU than the bytes suggest, so the distinct requests
+    # are spread by request_seq over the configured shuffle parallelism, which
+    # adaptive execution would otherwise fold into few tasks for small feeds.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (spark.read.schema(REQUESTS_SCHEMA).parquet(table_path(tables_dir, "feed_requests"))
-            .repartition(parts, "request_seq").dropDuplicates(["request_seq"]))
+            .dropDuplicates(["request_seq"]).repartition(parts, "request_seq"))
