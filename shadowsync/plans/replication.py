@@ -299,3 +299,24 @@ JOIN own USING (dest_database, dest_schema, dest_table)
 LEFT JOIN tabs ON tabs.database_name = m.dest_database AND tabs.schema_name = m.dest_schema
               AND tabs.table_name = m.dest_table
 """
+
+# Highest valid resolved watermark per known mapping, with valid and invalid counts.
+RECEIVED_WATERMARKS_SQL = """
+WITH r AS (
+  SELECT DISTINCT request_seq, mapping_id, body FROM feed_requests
+  WHERE mapping_id IN (SELECT mapping_id FROM mapping_tables)),
+j AS (
+  SELECT request_seq, mapping_id, CAST(body AS JSON) AS v FROM r
+  WHERE json_valid(body) AND json_type(CAST(body AS JSON)) = 'OBJECT'),
+res AS (
+  SELECT request_seq, mapping_id, trim(v->>'resolved') AS t FROM j
+  WHERE json_type(v->'resolved') = 'VARCHAR' AND trim(v->>'resolved') <> ''),
+w AS (
+  SELECT request_seq, mapping_id,
+         CASE WHEN regexp_full_match(t, '[0-9]+\\.[0-9]{1,10}') THEN CAST(t AS DECIMAL(38, 10)) END AS wm
+  FROM res)
+SELECT mapping_id, max(wm) AS received_watermark, count(wm) AS valid_watermarks,
+       count(*) FILTER (WHERE wm IS NULL) AS invalid_watermarks,
+       max(request_seq) FILTER (WHERE wm IS NOT NULL) AS last_seq
+FROM w GROUP BY mapping_id
+"""

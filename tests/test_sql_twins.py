@@ -23,6 +23,7 @@ CASES = [
     (V.select_tables_glob, V.SELECT_TABLES_GLOB_SQL),
     (V.summarize_verify_logs, V.SUMMARIZE_VERIFY_LOGS_SQL),
     (R.validate_mappings, R.VALIDATE_MAPPINGS_SQL),
+    (R.received_watermarks, R.RECEIVED_WATERMARKS_SQL),
 ]
 
 
