@@ -584,3 +584,47 @@ SELECT run_id, database_name, schema_name, table_name, count(DISTINCT shard) AS
        run_id IN (SELECT run_id FROM e WHERE event = 'run_complete') AS completed
 FROM last GROUP BY run_id, database_name, schema_name, table_name
 """
+
+# Column-definition findings of every common table pair.
+DIFF_COLUMNS_SQL = """
+WITH s AS (SELECT * FROM catalog_columns WHERE side = 'source'),
+t AS (SELECT * FROM catalog_columns WHERE side = 'target'),
+pairs AS (
+  SELECT DISTINCT lower(s.database_name) AS database_name, lower(s.table_name) AS table_name,
+         s.database_name AS sd, s.schema_name AS ss, s.table_name AS st,
+         t.database_name AS td, t.schema_name AS ts, t.table_name AS tt
+  FROM s JOIN t ON lower(s.database_name) = lower(t.database_name)
+   AND lower(s.schema_name) = lower(t.schema_name) AND lower(s.table_name) = lower(t.table_name)
+  WHERE s.schema_name NOT IN ('pg_catalog', 'information_schema', 'crdb_internal', 'pg_extension')),
+sc AS (SELECT p.database_name, p.table_name, c.column_name, c.not_null, lower(c.sql_type) AS ty, c.type_kind AS k
+       FROM pairs p JOIN s c ON c.database_name = p.sd AND c.schema_name = p.ss AND c.table_name = p.st),
+tc AS (SELECT p.database_name, p.table_name, c.column_name, c.not_null, lower(c.sql_type) AS ty, c.type_kind AS k
+       FROM pairs p JOIN t c ON c.database_name = p.td AND c.schema_name = p.ts AND c.table_name = p.tt),
+j AS (
+  SELECT coalesce(sc.database_name, tc.database_name) AS database_name,
+         coalesce(sc.table_name, tc.table_name) AS table_name,
+         coalesce(sc.column_name, tc.column_name) AS column_name,
+         sc.column_name IS NOT NULL AS in_s, tc.column_name IS NOT NULL AS in_t,
+         sc.not_null AS s_nn, tc.not_null AS t_nn, sc.ty AS s_ty, tc.ty AS t_ty, sc.k AS s_k, tc.k AS t_k
+  FROM sc FULL OUTER JOIN tc ON sc.database_name = tc.database_name AND sc.table_name = tc.table_name
+                             AND sc.column_name = tc.column_name),
+f AS (
+  SELECT *, CASE WHEN s_ty IN ('int2', 'int4', 'int8') THEN 'int' WHEN s_ty IN ('float4', 'float8') THEN 'float'
+                 WHEN s_ty IN ('text', 'varchar', 'char', 'name') THEN 'text'
+                 WHEN s_ty IN ('json', 'jsonb') THEN 'json' END AS s_f,
+            CASE WHEN t_ty IN ('int2', 'int4', 'int8') THEN 'int' WHEN t_ty IN ('float4', 'float8') THEN 'float'
+                 WHEN t_ty IN ('text', 'varchar', 'char', 'name') THEN 'text'
+                 WHEN t_ty IN ('json', 'jsonb') THEN 'json' END AS t_f
+  FROM j),
+ok AS (
+  SELECT *, (s_ty = t_ty OR (s_k = 'enum' AND t_k = 'enum') OR coalesce(s_f = t_f, false)
+             OR [s_ty, t_ty] IN (['timestamp', 'timestamptz'], ['timestamptz', 'timestamp'], ['varchar', 'uuid'],
+                                 ['uuid', 'varchar'], ['text', 'varbit'], ['varbit', 'text'], ['text', 'jsonb'],
+                                 ['jsonb', 'text'], ['text', 'inet'], ['inet', 'text'], ['int2', 'bool'])) AS types_ok
+  FROM f)
+SELECT database_name, table_name, column_name, 'missing_column' AS finding FROM ok WHERE in_s AND NOT in_t
+UNION ALL SELECT database_name, table_name, column_name, 'extraneous_column' FROM ok WHERE in_t AND NOT in_s
+UNION ALL SELECT database_name, table_name, column_name, 'nullability_mismatch' FROM ok
+  WHERE in_s AND in_t AND s_nn <> t_nn
+UNION ALL SELECT database_name, table_name, column_name, 'type_mismatch' FROM ok WHERE in_s AND in_t AND NOT types_ok
+"""

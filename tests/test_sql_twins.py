@@ -24,6 +24,7 @@ CASES = [
     (V.summarize_verify_logs, V.SUMMARIZE_VERIFY_LOGS_SQL),
     (R.validate_mappings, R.VALIDATE_MAPPINGS_SQL),
     (R.received_watermarks, R.RECEIVED_WATERMARKS_SQL),
+    (V.diff_columns, V.DIFF_COLUMNS_SQL),
 ]
 
 
