@@ -628,3 +628,57 @@ UNION ALL SELECT database_name, table_name, column_name, 'nullability_mismatch'
   WHERE in_s AND in_t AND s_nn <> t_nn
 UNION ALL SELECT database_name, table_name, column_name, 'type_mismatch' FROM ok WHERE in_s AND in_t AND NOT types_ok
 """
+
+# Whether the rows of each common pair can be compared, and the first reason not.
+CHECK_VERIFIABLE_SQL = """
+WITH s AS (SELECT * FROM catalog_columns WHERE side = 'source'),
+t AS (SELECT * FROM catalog_columns WHERE side = 'target'),
+pairs AS (
+  SELECT DISTINCT lower(s.database_name) AS database_name, lower(s.table_name) AS table_name,
+         s.database_name AS sd, s.schema_name AS ss, s.table_name AS st,
+         t.database_name AS td, t.schema_name AS ts, t.table_name AS tt
+  FROM s JOIN t ON lower(s.database_name) = lower(t.database_name)
+   AND lower(s.schema_name) = lower(t.schema_name) AND lower(s.table_name) = lower(t.table_name)
+  WHERE s.schema_name NOT IN ('pg_catalog', 'information_schema', 'crdb_internal', 'pg_extension')),
+sc AS (SELECT p.database_name, p.table_name, c.* EXCLUDE (database_name, table_name)
+       FROM pairs p JOIN s c ON c.database_name = p.sd AND c.schema_name = p.ss AND c.table_name = p.st),
+tc AS (SELECT p.database_name, p.table_name, c.* EXCLUDE (database_name, table_name)
+       FROM pairs p JOIN t c ON c.database_name = p.td AND c.schema_name = p.ts AND c.table_name = p.tt),
+fam AS (SELECT * FROM (VALUES ('int2', 'int'), ('int4', 'int'), ('int8', 'int'), ('float4', 'float'),
+                              ('float8', 'float'), ('text', 'text'), ('varchar', 'text'), ('char', 'text'),
+                              ('name', 'text'), ('json', 'json'), ('jsonb', 'json')) v(ty, f)),
+keycols AS (
+  SELECT a.database_name, a.table_name, a.column_name, a.pk_position,
+         b.column_name IS NOT NULL AND (lower(a.sql_type) = lower(b.sql_type)
+           OR (a.type_kind = 'enum' AND b.type_kind = 'enum')
+           OR coalesce((SELECT f FROM fam WHERE ty = lower(a.sql_type)) = (SELECT f FROM fam WHERE ty = lower(b.sql_type)), false)
+           OR [lower(a.sql_type), lower(b.sql_type)] IN (['timestamp', 'timestamptz'], ['timestamptz', 'timestamp'],
+                ['varchar', 'uuid'], ['uuid', 'varchar'], ['text', 'varbit'], ['varbit', 'text'], ['text', 'jsonb'],
+                ['jsonb', 'text'], ['text', 'inet'], ['inet', 'text'], ['int2', 'bool'])) AS types_ok,
+         CASE WHEN lower(a.sql_type) IN ('text', 'varchar', 'char', 'name')
+                   AND lower(b.sql_type) IN ('text', 'varchar', 'char', 'name')
+              THEN a."collation" IS NOT DISTINCT FROM b."collation"
+                   OR split_part(a."collation", '.', 1) = split_part(b."collation", '.', 1)
+                   OR (contains(a."collation", '.') AND contains(b."collation", '.')
+                       AND (contains(lower(split_part(a."collation", '.', -1)), 'utf8')
+                            OR contains(split_part(a."collation", '.', -1), 'UTF-8'))
+                       AND (contains(lower(split_part(b."collation", '.', -1)), 'utf8')
+                            OR contains(split_part(b."collation", '.', -1), 'UTF-8')))
+              END AS coll_ok
+  FROM sc a LEFT JOIN tc b ON a.database_name = b.database_name AND a.table_name = b.table_name
+                           AND a.column_name = b.column_name
+  WHERE a.pk_position IS NOT NULL),
+sk AS (SELECT database_name, table_name, list(column_name ORDER BY pk_position) AS keys,
+              bool_and(types_ok) AS types_ok, bool_and(coalesce(coll_ok, true)) AS coll_ok
+       FROM keycols GROUP BY database_name, table_name),
+tk AS (SELECT database_name, table_name, list(column_name ORDER BY pk_position) AS keys
+       FROM tc WHERE pk_position IS NOT NULL GROUP BY database_name, table_name),
+r AS (
+  SELECT p.database_name, p.table_name, coalesce(sk.keys, []) AS key_columns,
+         CASE WHEN sk.keys IS NULL THEN 'no_primary_key'
+              WHEN sk.keys IS DISTINCT FROM coalesce(tk.keys, []) OR NOT sk.types_ok THEN 'primary_key_mismatch'
+              WHEN NOT sk.coll_ok THEN 'collation_mismatch' END AS reason
+  FROM (SELECT DISTINCT database_name, table_name FROM pairs) p
+  LEFT JOIN sk USING (database_name, table_name) LEFT JOIN tk USING (database_name, table_name))
+SELECT database_name, table_name, reason IS NULL AS verifiable, reason, key_columns FROM r
+"""

@@ -25,6 +25,7 @@ CASES = [
     (R.validate_mappings, R.VALIDATE_MAPPINGS_SQL),
     (R.received_watermarks, R.RECEIVED_WATERMARKS_SQL),
     (V.diff_columns, V.DIFF_COLUMNS_SQL),
+    (V.check_verifiable, V.CHECK_VERIFIABLE_SQL),
 ]
 
 
