@@ -682,3 +682,26 @@ r AS (
   LEFT JOIN sk USING (database_name, table_name) LEFT JOIN tk USING (database_name, table_name))
 SELECT database_name, table_name, reason IS NULL AS verifiable, reason, key_columns FROM r
 """
+
+# Schema-only verdict per database, from the three catalog comparisons above.
+VERIFY_SCHEMAS_ONLY_SQL = f"""
+WITH tl AS ({DIFF_TABLE_LISTS_SQL}),
+dc AS ({DIFF_COLUMNS_SQL}),
+cv AS ({CHECK_VERIFIABLE_SQL}),
+per_db AS (
+  SELECT database_name, count(*) FILTER (WHERE status = 'common') AS tables_common,
+         count(*) FILTER (WHERE status = 'missing') AS tables_missing,
+         count(*) FILTER (WHERE status = 'extraneous') AS tables_extraneous
+  FROM tl GROUP BY database_name),
+f AS (
+  SELECT database_name, sum(n) AS definition_findings FROM (
+    SELECT database_name, count(*) AS n FROM dc GROUP BY database_name
+    UNION ALL SELECT database_name, count(*) FILTER (WHERE NOT verifiable) FROM cv GROUP BY database_name)
+  GROUP BY database_name),
+v AS (SELECT database_name, count(*) FILTER (WHERE verifiable) AS tables_verifiable FROM cv GROUP BY database_name)
+SELECT database_name, tables_common, tables_missing, tables_extraneous,
+       CAST(coalesce(definition_findings, 0) AS BIGINT) AS definition_findings,
+       coalesce(tables_verifiable, 0) AS tables_verifiable,
+       tables_missing = 0 AND tables_extraneous = 0 AND coalesce(definition_findings, 0) = 0 AS passed
+FROM per_db LEFT JOIN f USING (database_name) LEFT JOIN v USING (database_name)
+"""

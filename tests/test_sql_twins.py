@@ -26,6 +26,7 @@ CASES = [
     (R.received_watermarks, R.RECEIVED_WATERMARKS_SQL),
     (V.diff_columns, V.DIFF_COLUMNS_SQL),
     (V.check_verifiable, V.CHECK_VERIFIABLE_SQL),
+    (V.verify_schemas_only, V.VERIFY_SCHEMAS_ONLY_SQL),
 ]
 
 
