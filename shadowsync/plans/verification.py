@@ -705,3 +705,29 @@ SELECT database_name, tables_common, tables_missing, tables_extraneous,
        tables_missing = 0 AND tables_extraneous = 0 AND coalesce(definition_findings, 0) = 0 AS passed
 FROM per_db LEFT JOIN f USING (database_name) LEFT JOIN v USING (database_name)
 """
+
+# Differing cells of orders present on both sides, values as text (store_dogwood's
+# total_cents and store_fir's status are not compared).
+MISMATCHED_CELLS_SQL = """
+WITH t AS (SELECT DISTINCT * FROM dst_orders)
+SELECT s.db_name AS database_name, s.id, 'customer_id' AS column_name, CAST(s.customer_id AS VARCHAR) AS source_value, CAST(t.customer_id AS VARCHAR) AS target_value
+FROM src_orders s JOIN t ON s.db_name = t.db_name AND s.id = t.id WHERE s.customer_id IS DISTINCT FROM t.customer_id
+UNION ALL
+SELECT s.db_name AS database_name, s.id, 'order_number' AS column_name, s.order_number AS source_value, t.order_number AS target_value
+FROM src_orders s JOIN t ON s.db_name = t.db_name AND s.id = t.id WHERE s.order_number IS DISTINCT FROM t.order_number
+UNION ALL
+SELECT s.db_name AS database_name, s.id, 'status' AS column_name, s.status AS source_value, t.status AS target_value
+FROM src_orders s JOIN t ON s.db_name = t.db_name AND s.id = t.id WHERE s.db_name <> 'store_fir' AND s.status IS DISTINCT FROM t.status
+UNION ALL
+SELECT s.db_name AS database_name, s.id, 'created_at' AS column_name, strftime(s.created_at, '%Y-%m-%dT%H:%M:%S.%fZ') AS source_value, strftime(t.created_at, '%Y-%m-%dT%H:%M:%S.%fZ') AS target_value
+FROM src_orders s JOIN t ON s.db_name = t.db_name AND s.id = t.id WHERE s.created_at IS DISTINCT FROM t.created_at
+UNION ALL
+SELECT s.db_name AS database_name, s.id, 'paid_at' AS column_name, strftime(s.paid_at, '%Y-%m-%dT%H:%M:%S.%fZ') AS source_value, strftime(t.paid_at, '%Y-%m-%dT%H:%M:%S.%fZ') AS target_value
+FROM src_orders s JOIN t ON s.db_name = t.db_name AND s.id = t.id WHERE s.paid_at IS DISTINCT FROM t.paid_at
+UNION ALL
+SELECT s.db_name AS database_name, s.id, 'total_cents' AS column_name, CAST(s.total_cents AS VARCHAR) AS source_value, CAST(t.total_cents AS VARCHAR) AS target_value
+FROM src_orders s JOIN t ON s.db_name = t.db_name AND s.id = t.id WHERE s.db_name <> 'store_dogwood' AND s.total_cents IS DISTINCT FROM t.total_cents
+UNION ALL
+SELECT s.db_name AS database_name, s.id, 'shipping_country' AS column_name, s.shipping_country AS source_value, t.shipping_country AS target_value
+FROM src_orders s JOIN t ON s.db_name = t.db_name AND s.id = t.id WHERE s.shipping_country IS DISTINCT FROM t.shipping_country
+"""
