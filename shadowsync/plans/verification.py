@@ -731,3 +731,28 @@ UNION ALL
 SELECT s.db_name AS database_name, s.id, 'shipping_country' AS column_name, s.shipping_country AS source_value, t.shipping_country AS target_value
 FROM src_orders s JOIN t ON s.db_name = t.db_name AND s.id = t.id WHERE s.shipping_country IS DISTINCT FROM t.shipping_country
 """
+
+# Orders comparison counts per database and equal-width id shard.
+SUMMARIZE_DIFF_BY_SHARD_SQL = f"""
+WITH d AS ({DIFF_ROWS_SQL}),
+b AS (SELECT db_name, min(id) AS mn, max(id) AS mx FROM src_orders GROUP BY db_name),
+b2 AS (SELECT db_name, mn, CASE WHEN mn = mx THEN 1 ELSE 8 END AS ns, greatest((mx - mn) // 8, 1) AS step FROM b),
+sh AS (SELECT db_name, unnest(range(ns)) AS shard FROM b2),
+x AS (SELECT d.*, least(greatest((d.id - b2.mn) // b2.step, 0), b2.ns - 1) AS shard
+      FROM d JOIN b2 ON d.database_name = b2.db_name),
+c AS (
+  SELECT database_name, shard,
+         count(*) FILTER (WHERE status = 'success') AS success,
+         count(*) FILTER (WHERE status = 'conditional_success') AS conditional_success,
+         count(*) FILTER (WHERE status = 'missing') AS missing,
+         count(*) FILTER (WHERE status = 'mismatching') AS mismatching,
+         sum(len(mismatching_columns)) AS column_mismatch,
+         count(*) FILTER (WHERE status = 'extraneous') AS extraneous
+  FROM x GROUP BY database_name, shard)
+SELECT sh.db_name AS database_name, CAST(sh.shard AS INTEGER) AS shard,
+       CAST(coalesce(c.success + c.conditional_success + c.missing + c.mismatching, 0) AS BIGINT) AS verified,
+       coalesce(c.success, 0) AS success, coalesce(c.conditional_success, 0) AS conditional_success,
+       coalesce(c.missing, 0) AS missing, coalesce(c.mismatching, 0) AS mismatching,
+       CAST(coalesce(c.column_mismatch, 0) AS BIGINT) AS column_mismatch, coalesce(c.extraneous, 0) AS extraneous
+FROM sh LEFT JOIN c ON sh.db_name = c.database_name AND sh.shard = c.shard
+"""

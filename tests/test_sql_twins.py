@@ -28,12 +28,13 @@ CASES = [
     (V.check_verifiable, V.CHECK_VERIFIABLE_SQL),
     (V.verify_schemas_only, V.VERIFY_SCHEMAS_ONLY_SQL),
     (V.mismatched_cells, V.MISMATCHED_CELLS_SQL),
+    (V.summarize_diff_by_shard, V.SUMMARIZE_DIFF_BY_SHARD_SQL),
 ]
 
 
 # Twins whose SQL spells out which columns the regular catalog compares; the
 # odd copy of the catalog changes that plan.
-CATALOG_BOUND = {V.diff_rows, V.missing_rows, V.extraneous_rows, V.mismatched_cells}
+CATALOG_BOUND = {V.diff_rows, V.missing_rows, V.extraneous_rows, V.mismatched_cells, V.summarize_diff_by_shard}
 
 
 def norm(v):
