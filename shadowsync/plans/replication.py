@@ -320,3 +320,33 @@ SELECT mapping_id, max(wm) AS received_watermark, count(wm) AS valid_watermarks,
        max(request_seq) FILTER (WHERE wm IS NOT NULL) AS last_seq
 FROM w GROUP BY mapping_id
 """
+
+# Kind of each distinct request and the first failing body check.
+CLASSIFY_REQUESTS_SQL = """
+WITH r AS (SELECT DISTINCT request_seq, mapping_id, body FROM feed_requests),
+j AS (SELECT request_seq, mapping_id, json_valid(body) AS ok,
+             CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS v FROM r),
+c AS (
+  SELECT request_seq, mapping_id,
+    CASE WHEN NOT ok THEN 'invalid_json'
+         WHEN json_type(v) <> 'OBJECT' THEN 'not_object'
+         WHEN (v->'resolved') IS NOT NULL AND (json_type(v->'resolved') <> 'VARCHAR'
+              OR trim(v->>'resolved') = '') THEN 'bad_resolved'
+         WHEN (v->'resolved') IS NOT NULL THEN NULL
+         WHEN (v->'payload') IS NULL THEN 'no_payload'
+         WHEN json_type(v->'payload') <> 'ARRAY' THEN 'payload_not_array'
+         WHEN (v->'length') IS NULL OR json_type(v->'length') NOT IN ('UBIGINT', 'BIGINT')
+              OR CAST(v->>'length' AS HUGEINT) < 0 THEN 'bad_length'
+         WHEN CAST(v->>'length' AS HUGEINT) <> json_array_length(v->'payload') THEN 'length_mismatch'
+         WHEN json_array_length(v->'payload') = 0 THEN 'empty_payload' END AS reason,
+    v
+  FROM j)
+SELECT request_seq, mapping_id,
+       CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN (v->'resolved') IS NOT NULL THEN 'resolved'
+            ELSE 'row_batch' END AS kind,
+       reason,
+       CASE WHEN reason IS NULL AND (v->'resolved') IS NOT NULL THEN trim(v->>'resolved') END AS resolved,
+       CASE WHEN reason IS NULL AND (v->'resolved') IS NULL
+            THEN CAST(json_array_length(v->'payload') AS INTEGER) END AS n_events
+FROM c
+"""

@@ -29,6 +29,7 @@ CASES = [
     (V.verify_schemas_only, V.VERIFY_SCHEMAS_ONLY_SQL),
     (V.mismatched_cells, V.MISMATCHED_CELLS_SQL),
     (V.summarize_diff_by_shard, V.SUMMARIZE_DIFF_BY_SHARD_SQL),
+    (R.classify_requests, R.CLASSIFY_REQUESTS_SQL),
 ]
 
 
