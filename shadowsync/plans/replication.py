@@ -350,3 +350,55 @@ SELECT request_seq, mapping_id,
             THEN CAST(json_array_length(v->'payload') AS INTEGER) END AS n_events
 FROM c
 """
+
+# Events of row batches per mapping, resolved topic and event kind.
+PROFILE_FEED_SQL = f"""
+WITH c AS ({CLASSIFY_REQUESTS_SQL}),
+r AS (SELECT DISTINCT f.request_seq, f.mapping_id, CAST(f.body AS JSON) AS v
+      FROM feed_requests f JOIN c ON f.request_seq = c.request_seq AND c.kind = 'row_batch'),
+e AS (SELECT request_seq, mapping_id, unnest(range(CAST(json_array_length(v->'payload') AS BIGINT))) AS pos, v FROM r),
+ev AS (SELECT request_seq, mapping_id, CAST(pos AS INTEGER) AS pos,
+              json_extract(v, '$.payload[' || pos || ']') AS x FROM e),
+f AS (
+  SELECT *, json_type(x) = 'OBJECT' AS isobj,
+         CASE WHEN json_type(x->'op') = 'VARCHAR' THEN trim(x->>'op') END AS op,
+         json_type(x->'after') AS a_t, json_type(x->'before') AS b_t,
+         (x->'source') IS NOT NULL AS has_src,
+         CASE WHEN json_type(x->'source') = 'OBJECT'
+                   AND json_type(x->'source'->'database_name') = 'VARCHAR'
+                   AND json_type(x->'source'->'schema_name') = 'VARCHAR'
+                   AND json_type(x->'source'->'table_name') = 'VARCHAR'
+                   AND trim(x->'source'->>'database_name') <> '' AND trim(x->'source'->>'schema_name') <> ''
+                   AND trim(x->'source'->>'table_name') <> ''
+              THEN [trim(x->'source'->>'database_name'), trim(x->'source'->>'schema_name'),
+                    trim(x->'source'->>'table_name')] END AS src_parts,
+         CASE WHEN json_type(x->'topic') = 'VARCHAR' THEN trim(x->>'topic') END AS topic_text
+  FROM ev),
+g AS (
+  SELECT *,
+    CASE WHEN NOT isobj THEN NULL
+         WHEN has_src THEN src_parts
+         WHEN topic_text IS NULL OR topic_text = '' THEN NULL
+         WHEN regexp_matches(topic_text, '^[^.]+[.][^.]+[.].+$')
+         THEN [trim(regexp_extract(topic_text, '^([^.]*)[.]([^.]*)[.](.*)$', 1)),
+               trim(regexp_extract(topic_text, '^([^.]*)[.]([^.]*)[.](.*)$', 2)),
+               trim(regexp_extract(topic_text, '^([^.]*)[.]([^.]*)[.](.*)$', 3))] END AS parts
+  FROM f),
+h AS (
+  SELECT *,
+    CASE WHEN parts IS NULL THEN NULL ELSE concat_ws('.', parts[1],
+      CASE WHEN length(parts[2]) >= 2 AND starts_with(parts[2], '"') AND ends_with(parts[2], '"')
+           THEN replace(parts[2][2:-2], '""', '"') ELSE parts[2] END,
+      CASE WHEN length(parts[3]) >= 2 AND starts_with(parts[3], '"') AND ends_with(parts[3], '"')
+           THEN replace(parts[3][2:-2], '""', '"') ELSE parts[3] END) END AS topic,
+    CASE WHEN op IS NOT NULL AND op <> '' THEN op
+         WHEN NOT isobj THEN 'unknown'
+         WHEN a_t = 'NULL' THEN 'delete'
+         WHEN a_t = 'OBJECT' AND b_t = 'OBJECT' THEN 'update'
+         WHEN a_t = 'OBJECT' AND (b_t IS NULL OR b_t = 'NULL') THEN 'create_or_update'
+         ELSE 'unknown' END AS event_kind
+  FROM g)
+SELECT mapping_id, topic, event_kind, count(*) AS events, count(DISTINCT request_seq) AS requests,
+       arg_min(request_seq, (request_seq, pos)) AS first_seq, CAST(arg_min(pos, (request_seq, pos)) AS INTEGER) AS first_pos
+FROM h GROUP BY mapping_id, topic, event_kind
+"""

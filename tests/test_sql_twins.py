@@ -30,6 +30,7 @@ CASES = [
     (V.mismatched_cells, V.MISMATCHED_CELLS_SQL),
     (V.summarize_diff_by_shard, V.SUMMARIZE_DIFF_BY_SHARD_SQL),
     (R.classify_requests, R.CLASSIFY_REQUESTS_SQL),
+    (R.profile_feed, R.PROFILE_FEED_SQL),
 ]
 
 
@@ -57,6 +58,7 @@ def test_matches_sql(spark, data_root, query, sql, scale):
     for path in glob.glob(os.path.join(d, "*.parquet")):
         name = os.path.basename(path)[:-len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    expected = sorted(tuple(norm(v) for v in r) for r in con.execute(sql).fetchall())
-    got = sorted(tuple(norm(v) for v in r) for r in query(spark, d).collect())
+    order = lambda row: tuple((v is None, str(v)) for v in row)
+    expected = sorted((tuple(norm(v) for v in r) for r in con.execute(sql).fetchall()), key=order)
+    got = sorted((tuple(norm(v) for v in r) for r in query(spark, d).collect()), key=order)
     assert got == expected
