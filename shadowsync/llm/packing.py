@@ -10,16 +10,14 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shadowsync.llm.words import WordBlock, text_column, word_blocks
-
-#: Distinct words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+from shadowsync.llm.words import WordBlock, WordMemory, text_column, word_blocks
 
 
 class WordEncoder:
@@ -32,38 +30,24 @@ class WordEncoder:
     def __init__(self, vocabulary: bytes):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_buffer(vocabulary)
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.flat, self.offsets = np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
-
-    def learn(self, block: WordBlock, words: np.ndarray, hashes: list[int]) -> None:
-        """Encode the words that were not met before."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.forget()
-        new = [i for i, h in enumerate(hashes) if h not in self.known]
-        if not new:
-            return
-        found = self.tokenizer.encode_batch_fast(block.strings(words[new]), add_special_tokens=False)
-        ids = [x.ids for x in found]
-        for i in new:
-            self.known[hashes[i]] = len(self.known)
-        ends = self.offsets[-1] + np.cumsum([len(x) for x in ids], dtype=np.int64)
-        self.offsets = np.concatenate([self.offsets, ends])
-        self.flat = np.concatenate([self.flat, np.array([t for x in ids for t in x], dtype=np.uint32)])
+        self.tokenizer, self.memory = Tokenizer.from_buffer(vocabulary), WordMemory()
+        self.ids, self.offsets = np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
 
     def encode(self, block: WordBlock) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of the block in a row, and where each text's ids begin."""
         words, place = block.distinct()
-        hashes = block.hashes[words].tolist()
-        self.learn(block, words, hashes)
-        entry = np.array([self.known[h] for h in hashes], dtype=np.int64)[place]
+        numbers, new, forgotten = self.memory.new(block.hashes[words])
+        if forgotten:
+            self.ids, self.offsets = self.ids[:0], self.offsets[:1]
+        if len(new):
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(block.strings(words[new]), add_special_tokens=False)]
+            self.offsets = np.concatenate([self.offsets, self.offsets[-1] + np.cumsum([len(x) for x in found], dtype=np.int64)])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), dtype=np.uint32)])
+        entry = numbers[place]
         sizes = self.offsets[entry + 1] - self.offsets[entry]
         before = np.concatenate([[0], np.cumsum(sizes)])
         source = np.arange(before[-1]) + np.repeat(self.offsets[entry] - before[:-1], sizes)
-        return self.flat[source], before[block.bounds]
+        return self.ids[source], before[block.bounds]
 
 
 @lru_cache(maxsize=1)

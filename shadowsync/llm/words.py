@@ -25,6 +25,10 @@ SPACES[[0x20, *range(0x09, 0x0E)]] = True
 NON_LETTERS = np.ones(256, dtype=bool)
 NON_LETTERS[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
 
+#: By byte: A-Z as a-z, others as they are.
+FOLDED = np.arange(256, dtype=np.uint8)
+FOLDED[0x41:0x5B] += 0x20
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits (a bijection)."""
@@ -37,8 +41,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
-_FOLDED_CODES = _BYTE_CODES.copy()
-_FOLDED_CODES[ord("A") : ord("Z") + 1] = _BYTE_CODES[ord("a") : ord("z") + 1]
+_FOLDED_CODES = _BYTE_CODES[FOLDED]
 
 
 class _Powers:
@@ -145,3 +148,27 @@ def word_blocks(texts: pa.LargeStringArray, fold_case: bool = False, parting: np
         word = ~space
         starts, ends = np.flatnonzero(word & opens), np.flatnonzero(word & closes) + 1
         yield WordBlock(at, data, starts, ends, np.searchsorted(starts, cuts), span_hashes(data, starts, ends, fold_case))
+
+
+class WordMemory:
+    """Numbers the distinct words that a worker has met, so that each is worked out once.
+
+    Beyond `limit` words it forgets all and starts afresh, which bounds its memory.
+    """
+
+    def __init__(self, limit: int = 1_000_000):
+        self.limit, self.known = limit, {}
+
+    def new(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, bool]:
+        """The numbers of the given distinct words, which of them are new, and whether all before are forgotten.
+
+        New words get the next numbers, in order.
+        """
+        forgotten = len(self.known) > self.limit
+        if forgotten:
+            self.known = {}
+        known, hashes = self.known, hashes.tolist()
+        fresh = [i for i, h in enumerate(hashes) if h not in known]
+        for i in fresh:
+            known[hashes[i]] = len(known)
+        return np.fromiter(map(known.__getitem__, hashes), dtype=np.int64, count=len(hashes)), np.array(fresh, dtype=np.int64), forgotten
