@@ -7,7 +7,8 @@ several values put similar sets into common buckets; links are confirmed on the
 Documents with equal sets are represented by one of them. Within a bucket, sets are first
 compared with a hub each round, and linked ones count as one from then on; only sets that are
 still apart after that are compared with the rest of their bucket. So large groups of copies
-cost a few comparisons per document, not one for each pair.
+cost a few comparisons per document, not one for each pair. That last comparison is pruned
+exactly, see remaining_pairs.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shadowsync.llm.components import connected_components
 from shadowsync.llm.words import WordBlock, mix, sequence_hashes, text_column, word_blocks
-from shadowsync.session import write_through
+from shadowsync.session import broadcast_if_small, write_through
 
 #: Values in a band, and bands. At a similarity of 0.8 two sets share a bucket but for 2 in a million pairs.
 BAND_VALUES, BANDS = 6, 44
@@ -107,6 +108,50 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(own("a"), "a").join(own("b"), "b").filter(close).mapInArrow(work, "a long, b long")
 
 
+def remaining_pairs(now: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of a bucket that are still apart and may be linked all the same.
+
+    now: bucket, node, component and main, the bucket's largest component. The shingles that are
+    usual in a main component form its core. Two sets that share no shingle outside the core have
+    no more in common than the smaller of their parts inside it. So a linked pair either shares
+    an unusual shingle, or both have enough inside. All other pairs are left out unseen.
+    """
+
+    def union(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cores = [np.unique(np.frombuffer(b"".join(x), dtype=np.uint64)).tobytes() for x in batch.column("some").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("main"), pa.array(cores, pa.binary())], names=["main", "core"])
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, unusual = [], []
+            for own, core in zip(batch.column("shingles"), batch.column("core"), strict=True):
+                own, core = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (own, core))
+                sizes.append(len(own))
+                unusual.append(np.setdiff1d(own, core, assume_unique=True).view(np.int64))
+            inside = [n - len(x) for n, x in zip(sizes, unusual, strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("main", "node", "component")), pa.array(sizes, pa.int64()), pa.array(inside, pa.int64()), pa.array(unusual, pa.list_(pa.int64()))],
+                names=["main", "node", "component", "size", "inside", "unusual"],
+            )
+
+    nodes = write_through(now.select("main", "node", "component").distinct(), "apart-nodes")
+    picked = nodes.filter("component = main").groupBy("main").agg(F.array(*(F.min_by("node", F.xxhash64("node", F.lit(i))) for i in range(8))).alias("nodes"))
+    some = picked.select("main", F.explode(F.array_distinct("nodes")).alias("node")).join(sets, "node").groupBy("main").agg(F.collect_list("shingles").alias("some"))
+    cores = some.mapInArrow(union, "main long, core binary")
+    parts = nodes.join(sets, "node").join(cores, "main").select("main", "node", "component", "shingles", "core")
+    parts = write_through(parts.mapInArrow(split, "main long, node long, component long, size long, inside long, unusual array<long>"), "inside-and-unusual")
+    renamed = lambda df, *same: df.select(*same, *(F.col(c).alias(f"other_{c}") for c in df.columns if c not in same))
+
+    by_shingle = parts.select("main", "node", "component", F.explode("unusual").alias("shingle"))
+    sharing = by_shingle.filter("component <> main").join(renamed(by_shingle, "main", "shingle"), ["main", "shingle"]).filter("component <> other_component")
+    members = now.select("bucket", "main", "node").join(parts.drop("unusual"), ["main", "node"]).drop("main")
+    enough = (100 + percent) * F.least("inside", "other_inside") >= percent * (F.col("size") + F.col("other_size"))
+    apart = members.join(now.filter("component <> main"), ["bucket", "node"], "left_semi")
+    inside = apart.join(renamed(members, "bucket"), "bucket").filter((F.col("component") != F.col("other_component")) & enough)
+    return sharing.select(*ordered("node", "other_node")).unionAll(inside.select(*ordered("node", "other_node")))
+
+
 def ordered(one: str, other: str) -> list[F.Column]:
     return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
@@ -124,8 +169,7 @@ def link_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         if turn < HUB_ROUNDS:
             pairs = apart.select(*ordered("node", "hub"))
         else:
-            rest = now.select("bucket", F.col("node").alias("other"), F.col("component").alias("other_component"))
-            pairs = apart.join(rest, "bucket").filter("component <> other_component").select(*ordered("node", "other"))
+            pairs = remaining_pairs(now, sets, percent)
         pairs = pairs.distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
@@ -164,8 +208,8 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     members = write_through(entries.join(shared, "bucket").distinct(), "shared-buckets")
     alike = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), *(F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"x{i}") for i in (0, 1)))
     members = write_through(members.join(alike.groupBy("n", "x0", "x1").agg(F.min("bucket").alias("bucket")).select("bucket"), "bucket"), "distinct-buckets")
-    involved = members.select(F.col("node").alias("doc_id")).distinct()
-    sets = write_through(full_sets(docs.join(involved, "doc_id"), words), "full-sets").dropDuplicates(["node"])
+    involved = write_through(members.select(F.col("node").alias("doc_id")).distinct(), "involved")
+    sets = write_through(full_sets(docs.join(broadcast_if_small(involved), "doc_id"), words).dropDuplicates(["node"]), "full-sets")
     components = link_sets(members, sets, percent)
     grouped = nodes.join(components, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id"))
     found = signed.select("doc_id", "n_shingles", F.when(F.expr("n_shingles > 0 AND doc_id IS NOT NULL"), F.col("set_key")).alias("set_key"))
