@@ -71,3 +71,12 @@ def write_through(df, name: str = "stage"):
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/shadowsync/stages/{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def broadcast_if_small(df, rows: int = 1_000_000):
+    """Mark ``df`` for a broadcast join if it has at most ``rows`` rows; else leave
+    the choice to the optimizer.  For narrow tables that were written before, so
+    that counting them is cheap."""
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
