@@ -174,7 +174,7 @@ def compared_columns(catalog: DataFrame, tables: DataFrame | None = None) -> Dat
 
 
 def _collation_ok(a: Column, b: Column) -> Column:
-    utf8 = lambda c: F.lower(F.substring_index(c, ".", -1)).contains("utf8") | F.substring_index(c, ".", -1).contains("UTF-8")
+    utf8 = lambda c: F.substring_index(c, ".", -1).rlike("utf8|UTF-8")
     has_dot = lambda c: c.contains(".")
     return (F.coalesce(a == b, a.isNull() & b.isNull())
             | F.coalesce(F.substring_index(a, ".", 1) == F.substring_index(b, ".", 1), F.lit(False))

@@ -154,8 +154,9 @@ def diff_rows(src: DataFrame, tgt: DataFrame, plans: list[PairPlan], db_col: str
         raise ValueError("no verifiable pair to compare")
     key = plans[0].key
     dbs = [p.database_name for p in plans]
+    # The pair that shares the most columns goes first: it has them in source order.
     names: list[str] = []
-    for p in plans:
+    for p in sorted(plans, key=lambda p: (-len(p.columns), p.database_name)):
         for c in p.columns:
             if c.name not in names:
                 names.append(c.name)
@@ -243,13 +244,14 @@ def mismatched_cells(diff: DataFrame, key: list[str], types: dict[str, str]) ->
             .drop("mismatching_columns"))
 
 
-def incomparable_columns(diff: DataFrame, table_name: str) -> DataFrame:
-    """Each incomparable column once, with the smallest key where it occurs;
-    rows with a real mismatch do not count."""
+def incomparable_columns(diff: DataFrame, table_name: str, key: list[str]) -> DataFrame:
+    """Each incomparable column once, with the smallest key where it occurs (in
+    the order of the key columns); rows with a real mismatch do not count."""
     return (diff.filter(F.col("status") == "conditional_success")
-            .select("database_name", "key_json", F.explode("incomparable_columns").alias("column_name"))
+            .select("database_name", "key_json", F.struct(*key).alias("key"),
+                    F.explode("incomparable_columns").alias("column_name"))
             .groupBy("database_name", "column_name")
-            .agg(F.min("key_json").alias("first_key_json"))
+            .agg(F.min_by("key_json", "key").alias("first_key_json"))
             .select("database_name", F.lit(table_name).alias("table_name"), "column_name", "first_key_json"))
 
 
@@ -280,7 +282,7 @@ def shard_bounds(truth: DataFrame, key: str, n: int, db_col: str = "db_name") ->
 
 def shard_of(c: Column) -> Column:
     """Shard of a key value given ``_min``, ``step`` and ``n_shards`` columns."""
-    raw = F.floor((c.cast("decimal(38,0)") - F.col("_min")) / F.col("step"))
+    raw = F.call_function("div", c.cast("decimal(38,0)") - F.col("_min"), F.col("step"))
     return F.least(F.greatest(raw, F.lit(0)), F.col("n_shards") - 1).cast("int")
 
 

@@ -242,7 +242,7 @@ def all_diffs(spark: SparkSession, tables_dir: str, tables: DataFrame | None = N
 
 
 def incomparable_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parts = [CMP.incomparable_columns(d, table) for table, d, _ in all_diffs(spark, tables_dir)]
+    parts = [CMP.incomparable_columns(d, table, list(plans[0].key)) for table, d, plans in all_diffs(spark, tables_dir)]
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -19,13 +19,13 @@ def read_changefeed(spark: SparkSession, tables_dir: str, streaming: bool = Fals
     """Distinct landed deliveries under the fixed request schema.
 
     As a stream, ``tables_dir`` is the landing folder and ``file_glob`` picks
-    the delivery files in it; copies are dropped with ``dropDuplicates`` on
+    the delivery files, or folders of part files, in it; copies are dropped with ``dropDuplicates`` on
     ``request_seq``, whose state is kept in the query checkpoint."""
     if streaming:
-        reader = spark.readStream.schema(REQUESTS_SCHEMA).option("pathGlobFilter", file_glob)
+        reader = spark.readStream.schema(REQUESTS_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(tables_dir).dropDuplicates(["request_seq"])
+        return reader.parquet(f"{tables_dir.rstrip('/')}/{file_glob}").dropDuplicates(["request_seq"])
     # Copies are dropped first, so map-side combining removes them before any
     # shuffle (a request landed many times never crowds one task).  Decoding
     # then costs far more CPU than the bytes suggest, so the distinct requests
