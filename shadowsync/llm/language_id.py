@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shadowsync.llm.words import FOLDED, NON_LETTERS, WordBlock, WordMemory, text_column, word_blocks
+from shadowsync.session import broadcast_if_small
 
 #: Longer words, as in scripts without spaces, are read in pieces of so many bytes.
 PIECE_BYTES = 24
@@ -156,7 +157,7 @@ def training_texts(docs: DataFrame, per_language: int = 400, characters: int = 1
     counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / F.lit(1 << 40)
     place = F.pmod(F.xxhash64("doc_id", F.lit("place")), F.greatest(F.length("text") - characters, F.lit(0)) + 1)
-    chosen = labelled.join(counts, "lang").filter(draw < F.lit(per_language) / F.col("texts"))
+    chosen = labelled.join(broadcast_if_small(counts, 10_000), "lang").filter(draw < F.lit(per_language) / F.col("texts"))
     rows = chosen.select("doc_id", "lang", F.col("text").substr((place + 1).cast("int"), F.lit(characters)).alias("text")).collect()
     rows.sort(key=lambda r: (r.doc_id is None, r.doc_id or 0, r.text))
     return [r.text for r in rows], [r.lang for r in rows]
