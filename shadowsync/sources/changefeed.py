@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .tables import REQUESTS_SCHEMA, table_path
+from .tables import REQUESTS_SCHEMA, accept_repeated_names, table_path
 
 
 def read_changefeed(spark: SparkSession, tables_dir: str, streaming: bool = False,
@@ -21,6 +21,7 @@ def read_changefeed(spark: SparkSession, tables_dir: str, streaming: bool = Fals
     As a stream, ``tables_dir`` is the landing folder and ``file_glob`` picks
     the delivery files, or folders of part files, in it; copies are dropped with ``dropDuplicates`` on
     ``request_seq``, whose state is kept in the query checkpoint."""
+    accept_repeated_names(spark)
     if streaming:
         reader = spark.readStream.schema(REQUESTS_SCHEMA)
         if max_files_per_trigger:

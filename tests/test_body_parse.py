@@ -30,3 +30,16 @@ def test_invalid_and_non_object_bodies(spark, data_root, scale):
     got = {r.request_seq: r.reason for r in R.classify_requests(spark, d).collect()
            if r.reason in ("invalid_json", "not_object")}
     assert got == want
+
+
+def test_a_repeated_member_name_is_valid(spark, small_dir, tmp_path):
+    # Made up for the test: a watermark whose first value is replaced by its second.
+    for name in ("mapping_tables", "catalog_columns"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    body = '{"resolved": "1.0000000000", "resolved": "2.0000000000"}'
+    feed = spark.read.parquet(f"{small_dir}/feed_requests.parquet")
+    row = spark.createDataFrame([(1, "m", None, body)], "request_seq long, mapping_id string, received_at timestamp, body string")
+    row.select(*feed.columns).write.parquet(f"{tmp_path}/feed_requests.parquet")
+    found = R.classify_requests(spark, str(tmp_path)).first()
+    assert (found.kind, found.reason) == ("resolved", None)
+    assert found.resolved == "2.0000000000"
