@@ -90,7 +90,11 @@ def full_sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Of the pairs (a, b), those whose sets have 100 * intersection >= percent * union."""
+    """Of the pairs (a, b), those whose sets have 100 * intersection >= percent * union.
+
+    Sets are wide and pairs narrow, so where the pairs are few, they go to the sets: then only
+    sets that are in a pair are shuffled.
+    """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,7 +109,9 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     own = lambda x: sets.select(F.col("node").alias(x), F.col("shingles").alias(f"{x}_set"))
     size = lambda x: F.octet_length(f"{x}_set")
     close = 100 * F.least(size("a"), size("b")) >= percent * F.greatest(size("a"), size("b"))
-    return pairs.join(own("a"), "a").join(own("b"), "b").filter(close).mapInArrow(work, "a long, b long")
+    pairs = broadcast_if_small(pairs)
+    compared = own("a").join(pairs, "a").join(own("b").join(pairs.select("b"), "b", "left_semi"), "b")
+    return compared.filter(close).mapInArrow(work, "a long, b long")
 
 
 def remaining_pairs(now: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -137,9 +143,10 @@ def remaining_pairs(now: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     nodes = write_through(now.select("main", "node", "component").distinct(), "apart-nodes")
     picked = nodes.filter("component = main").groupBy("main").agg(F.array(*(F.min_by("node", F.xxhash64("node", F.lit(i))) for i in range(8))).alias("nodes"))
-    some = picked.select("main", F.explode(F.array_distinct("nodes")).alias("node")).join(sets, "node").groupBy("main").agg(F.collect_list("shingles").alias("some"))
+    picked = write_through(picked.select("main", F.explode(F.array_distinct("nodes")).alias("node")), "core-nodes")
+    some = sets.join(broadcast_if_small(picked), "node").groupBy("main").agg(F.collect_list("shingles").alias("some"))
     cores = some.mapInArrow(union, "main long, core binary")
-    parts = nodes.join(sets, "node").join(cores, "main").select("main", "node", "component", "shingles", "core")
+    parts = sets.join(broadcast_if_small(nodes), "node").join(cores, "main").select("main", "node", "component", "shingles", "core")
     parts = write_through(parts.mapInArrow(split, "main long, node long, component long, size long, inside long, unusual array<long>"), "inside-and-unusual")
     renamed = lambda df, *same: df.select(*same, *(F.col(c).alias(f"other_{c}") for c in df.columns if c not in same))
 
