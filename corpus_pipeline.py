@@ -22,7 +22,7 @@ from shadowsync.session import write_through
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops texts that are in no language: null, or without a letter."""
     network = train(*training_texts(docs.filter(~is_held_out())))
-    return identify_languages(docs, network).filter("lang_pred <> 'und'").select(*docs.columns)
+    return identify_languages(docs, network).filter("lang_pred IS DISTINCT FROM 'und'").select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -153,7 +153,7 @@ def training_texts(docs: DataFrame, per_language: int = 400, characters: int = 1
     A passage is at most `characters` long and starts anywhere in its text. The sample follows
     the hash of doc_id, so it is the same in every run.
     """
-    labelled = docs.filter("lang IS NOT NULL AND length(text) > 0")
+    labelled = docs.filter("lang <> 'und' AND length(text) > 0")
     counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / F.lit(1 << 40)
     place = F.pmod(F.xxhash64("doc_id", F.lit("place")), F.greatest(F.length("text") - characters, F.lit(0)) + 1)
@@ -168,7 +168,7 @@ def identify_languages(docs: DataFrame, network: Network) -> DataFrame:
 
     Reads nothing but text. lang_pred is the language with the highest mean probability over
     all positions, which is the score; it is `und`, with score 0, for a text that is null or
-    has no letter.
+    has no letter, and null, with score 0, for other texts if the network knows no language.
     """
     names = network.languages
 
@@ -195,7 +195,7 @@ def identify_languages(docs: DataFrame, network: Network) -> DataFrame:
     added = T.StructType([*own.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return own.mapInArrow(label, added).withColumns({
-        "lang_pred": F.when(letters, F.coalesce("lang_pred", F.lit("und"))).otherwise("und"),
+        "lang_pred": F.when(letters, F.col("lang_pred")).otherwise("und"),
         "score": F.when(letters, F.col("score")).otherwise(0.0),
     })
 

@@ -30,7 +30,7 @@ def test_odd_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert identify_languages(empty, network).count() == 0
     untaught = identify_languages(spark.createDataFrame(rows[:2], "doc_id long, text string, lang_pred string"), train([], []))
-    assert {r.lang_pred for r in untaught.collect()} == {"und"}
+    assert {r.doc_id: (r.lang_pred, r.score) for r in untaught.collect()} == {1: (None, 0), 2: ("und", 0)}
 
 
 def test_held_out_accuracy(spark, data_root):

@@ -1,4 +1,6 @@
-from corpus_pipeline import STAGES, run
+import pytest
+
+from corpus_pipeline import STAGES, keep_known_languages, run
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -26,3 +28,10 @@ def test_stages_on_an_empty_table(spark, small_dir):
 def test_run(spark, small_dir):
     packed = run(spark, small_dir)
     assert 100 < packed.select("doc_id").distinct().count() < 200
+
+
+@pytest.mark.parametrize("lang", [None, "und"])
+def test_texts_stay_without_labels_to_learn_from(spark, small_dir, lang):
+    rows = [(i, text, lang, None, None) for i, text in enumerate(["clean text", "encore un texte", None, "", "12 3"] * 4)]
+    kept = keep_known_languages(spark, spark.createDataFrame(rows, COLUMNS), small_dir)
+    assert sorted(r.doc_id for r in kept.collect()) == [i for i in range(20) if i % 5 < 2]
