@@ -61,13 +61,36 @@ def telling_slots(slots: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, leas
     return (texts >= least_texts) & (np.abs(bad - texts * share) >= deviations * np.sqrt(texts * share * (1 - share)))
 
 
+def telling_in_company(slots: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, telling: np.ndarray, least_texts: int = 5, deviations: float = 4.0) -> np.ndarray:
+    """For every slot: does it tell toxic texts apart among those that have some telling slot?
+
+    Judged by the likelihood ratio, which also holds for the few texts that have both.
+    """
+    found, text = np.zeros(SLOTS, dtype=bool), np.repeat(np.arange(len(toxic)), np.diff(bounds))
+    common, place = np.unique(slots, return_inverse=True)
+    order = np.argsort(place, kind="stable")
+    starts = np.searchsorted(place[order], np.arange(len(common) + 1))
+    for i in np.flatnonzero(telling[common]):
+        there = np.zeros(len(toxic), dtype=bool)
+        there[text[order[starts[i] : starts[i + 1]]]] = True
+        share, own = toxic[there].mean(), there[text]
+        if 0 < share < 1:
+            texts, bad = np.bincount(place[own], minlength=len(common)), np.bincount(place[own], toxic[text[own]], len(common))
+            part = lambda n, expected: n * np.log(np.maximum(n, 1) / np.maximum(expected, 1e-9))
+            ratio = 2 * (part(bad, texts * share) + part(texts - bad, texts * (1 - share)))
+            found[common[(texts >= least_texts) & (ratio >= deviations**2)]] = True
+    return found
+
+
 def train(slots: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, factors: int = 4, epochs: int = 40, batch: int = 256, seed: int = 7) -> FactorizationMachine:
     """Fit a machine to texts given by their slots, by AdaGrad on the logistic loss.
 
-    Only telling slots get weights; the many chance words of the sample would hide them.
+    Only telling slots get weights; the many chance words of the sample would hide them. Slots
+    that tell only next to one of these get a vector, but no weight of their own.
     """
-    telling = telling_slots(slots, bounds, toxic)[slots]
-    slots, bounds = slots[telling], np.concatenate([[0], np.cumsum(telling)])[bounds]
+    telling = telling_slots(slots, bounds, toxic)
+    used_slots = (telling | telling_in_company(slots, bounds, toxic, telling))[slots]
+    slots, bounds = slots[used_slots], np.concatenate([[0], np.cumsum(used_slots)])[bounds]
     rng = np.random.default_rng(seed)
     share = (toxic.sum() + 1) / (len(toxic) + 2)
     factor = np.zeros((SLOTS, factors))
@@ -83,7 +106,7 @@ def train(slots: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, factors: int
             used, place = np.unique(s, return_inverse=True)
             v = machine.factors[s]
             error = np.repeat(sigmoid(machine.logits(s, own)) - toxic[rows], sizes[rows])
-            to_w = np.bincount(place, error, len(used)) + 1e-3 * machine.weights[used]
+            to_w = telling[used] * (np.bincount(place, error, len(used)) + 1e-3 * machine.weights[used])
             by_term = error[:, None] * (np.repeat(sum_runs(v, own), sizes[rows], axis=0) - v)
             to_v = np.stack([np.bincount(place, by_term[:, f], len(used)) for f in range(factors)], axis=1) + 1e-2 * machine.factors[used]
             seen_w[used] += to_w**2

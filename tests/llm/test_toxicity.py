@@ -22,6 +22,17 @@ def test_pairs_count_for_more_than_their_terms():
     assert (scores >= 0.5).tolist() == [False, False, True, False]
 
 
+def test_a_term_that_counts_only_in_a_pair():
+    # Made up for the test: of 400 texts with "group", 60 are toxic where 44 are expected, but all 50 that also have "insult".
+    kinds = [("group insult", 50, 50), ("group", 350, 10), ("insult", 450, 180), ("", 3150, 200)]
+    rng = np.random.default_rng(3)
+    texts = [f"{words} filler{rng.integers(500)}" for words, n, _ in kinds for _ in range(n)]
+    toxic = np.concatenate([np.arange(n) < bad for _, n, bad in kinds]).astype(float)
+    machine = train(*slots_of(texts), toxic)
+    scores = sigmoid(machine.logits(*slots_of(["group insult", "group", "insult", "other"])))
+    assert (scores >= 0.5).tolist() == [True, False, False, False] and scores[0] > scores[2] + 0.2
+
+
 def test_logits_match_the_definition():
     rng = np.random.default_rng(5)
     machine = FactorizationMachine(0.3, rng.standard_normal(SLOTS), rng.standard_normal((SLOTS, 3)))
