@@ -142,7 +142,8 @@ def test_build_history(spark, d, feed):
         for pos, ev in enumerate(feed.payloads[seq]):
             op, _, hlc = decide(ev)
             if hlc is not None:
-                events[feed.key(seq, ev, op)][hlc] = op
+                keyless = feed.mapping[seq], feed.target(seq, ev).dest_table, ()
+                events[feed.key(seq, ev, op) or keyless][hlc] = op
     expected = set()
     for key, changes in events.items():
         times = [*sorted(changes), None]
