@@ -153,7 +153,7 @@ def test_build_history(spark, d, feed):
     assert set(found) == expected and len(found) == len(expected)
     at = H.versions_at(history.filter("dest_table = 'orders'"), R.AS_OF_HLC).collect()
     then = {(r.mapping_id, r.id): r.total_cents for r in R.state_as_of(spark, d).collect()}
-    assert {(r.mapping_id, json.loads(r.key_json)["id"]): float(json.loads(r.row_json)["total_cents"]) for r in at} == then
+    assert {(r.mapping_id, json.loads(r.row_json)["id"]): float(json.loads(r.row_json)["total_cents"]) for r in at} == then
 
 
 def test_history_of_a_hot_row(spark):
