@@ -10,21 +10,23 @@ column) and is resolved on the driver into per-database column expressions.
 The diff frame has one row per key on either side::
 
     database_name, <key columns>, status, mismatching_columns,
-    incomparable_columns, src struct, tgt struct, key_json
+    incomparable_columns, src struct, tgt struct, fix struct, key_json
 
 ``status`` is ``success``, ``conditional_success``, ``missing`` (source only),
 ``extraneous`` (target only) or ``mismatching``.  NULL equals NULL; there is no
-tolerance.  ``src``/``tgt`` hold the compared values as stored.
+tolerance.  ``src``/``tgt`` hold the compared values as stored, ``fix`` the source's values as the
+target would store them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from graphlib import CycleError, TopologicalSorter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import sql as S
+from ..functions.json_text import canonical_json_column, postgres_json_column
 from . import catalog as CAT
 
 INT_TYPES = ("int2", "int4", "int8", "oid")
@@ -32,6 +34,8 @@ FLOAT_TYPES = ("float4", "float8")
 TEXT_TYPES = ("text", "varchar", "char", "name", "bpchar")
 JSON_TYPES = ("json", "jsonb")
 TS_TYPES = ("timestamp", "timestamptz")
+TIME_TYPES = ("time", "timetz")
+ADDRESS_TYPES = ("inet", "cidr")
 
 
 @dataclass
@@ -43,34 +47,10 @@ class ColumnPlan:
     tgt_kind: str = "base"
 
     @property
-    def mode(self) -> str:
-        """How the two sides are aligned before comparing."""
-        s, t = self.src_type.lower(), self.tgt_type.lower()
-        if self.src_kind == "enum" and self.tgt_kind == "enum":
-            return "as_is"
-        if s in INT_TYPES and t in INT_TYPES:
-            return "int"
-        if s in FLOAT_TYPES and t in FLOAT_TYPES:
-            return "float"
-        if s in JSON_TYPES and t in JSON_TYPES:
-            return "json"
-        if s in TS_TYPES and t in TS_TYPES:
-            return "instant"
-        if s == "uuid" and t == "uuid":
-            return "uuid"
-        if s in JSON_TYPES and t in TEXT_TYPES:
-            return "json_vs_text"
-        if s in TEXT_TYPES and t in JSON_TYPES:
-            return "text_vs_json"
-        if s == "uuid" and t in TEXT_TYPES:
-            return "uuid_vs_text"
-        if s in TEXT_TYPES and t == "uuid":
-            return "text_vs_uuid"
-        if s == "int2" and t == "bool":
-            return "int_vs_bool"
-        if (s, t) in (("text", "varbit"), ("varbit", "text")):
-            return "incomparable"
-        return "as_is"
+    def types(self) -> tuple[str, str]:
+        """Declared types of both sides; an enum is compared by its label, as text is."""
+        return tuple("text" if kind == "enum" else declared.lower()
+                     for declared, kind in ((self.src_type, self.src_kind), (self.tgt_type, self.tgt_kind)))
 
 
 @dataclass
@@ -109,31 +89,60 @@ def plan_pairs(catalog: DataFrame, tables: DataFrame | None = None) -> list[Pair
     return plans
 
 
-def _align(c: Column, cname: str, mode: str, side: str) -> Column:
-    if mode == "int":
-        return c.cast("bigint")
-    if mode == "float":
-        return c.cast("double")
-    if mode == "json":
-        return F.expr(S.canonical_json_text(f"`{cname}`"))
-    if mode == "instant":
-        return c.cast("timestamp")
-    if mode == "uuid":
+def comparable_form(c: Column, own: str, other: str) -> Column:
+    """A stored value as it is compared, by its declared type and that of the other side.
+
+    Equal values get the same form: an instant is one in any zone, an address equals itself with
+    the length of a single host, a time may have closing zeros, and a single-precision number
+    counts as its shortest decimal.  Arrays are compared element by element, in order.  Where the
+    other side is text, JSON and UUIDs become the text that PostgreSQL prints.  Byte strings, bit
+    strings and text are compared as they are.  Values that do not fit their type become NULL."""
+    if own.endswith("[]") and other.endswith("[]"):
+        if own[:-2] in JSON_TYPES:
+            return F.transform(c, lambda x: F.to_json(F.try_parse_json(x)))
+        return F.transform(c, lambda x: comparable_form(x, own[:-2], other[:-2]))
+    if own in INT_TYPES and other == "bool":
+        return c.try_cast("int")
+    if own == "bool" and other in INT_TYPES:
+        return c.try_cast("int")
+    if own in INT_TYPES:
+        return c.try_cast("bigint")
+    if own == "float4":
+        return c.try_cast("float").cast("string").cast("double")
+    if own == "float8":
+        return c.try_cast("double")
+    if own in TS_TYPES:
+        return c.try_cast("timestamp")
+    if own in TIME_TYPES:
+        return F.regexp_replace(c.cast("string"), r"(:[0-9]{2})(?:\.0*|(\.[0-9]*[1-9])0*)(?![0-9])", "$1$2")
+    if own in ADDRESS_TYPES:
+        return F.regexp_replace(F.lower(c), r"^([0-9.]+)/32$|^([0-9a-f:.]*:[0-9a-f:.]*)/128$", "$1$2")
+    if own == "uuid":
         return F.lower(c)
-    if mode == "json_vs_text":
-        return F.expr(S.pg_json_text(f"try_parse_json(`{cname}`)")) if side == "s" else c
-    if mode == "text_vs_json":
-        return c if side == "s" else F.expr(S.pg_json_text(f"try_parse_json(`{cname}`)"))
-    if mode == "uuid_vs_text":
-        return F.lower(c) if side == "s" else c
-    if mode == "text_vs_uuid":
-        return c if side == "s" else F.lower(c)
-    if mode == "int_vs_bool":
-        return c.cast("int")
+    if own in JSON_TYPES:
+        return canonical_json_column(c) if other in JSON_TYPES else postgres_json_column(c)
     return c
 
 
-_NATIVE = {"int": "bigint", "float": "double", "instant": "timestamp", "int_vs_bool": "int"}
+def compared_type(own: str) -> str:
+    """Spark type of :func:`comparable_form`, to tell whether databases can share a column."""
+    if own.endswith("[]"):
+        return own
+    return {**dict.fromkeys(INT_TYPES, "bigint"), **dict.fromkeys(FLOAT_TYPES, "double"),
+            **dict.fromkeys(TS_TYPES, "timestamp"), "bool": "int", "bytea": "binary"}.get(own, "string")
+
+
+def column_order(plans: list[PairPlan]) -> list[str]:
+    """All compared columns, in an order that keeps the source order of every database."""
+    after = TopologicalSorter()
+    for plan in plans:
+        names = [c.name for c in plan.columns]
+        for i, name in enumerate(names):
+            after.add(name, *names[max(i - 1, 0):i])
+    try:
+        return list(after.static_order())
+    except CycleError:  # databases that disagree: the first that has a column decides
+        return list(dict.fromkeys(c.name for plan in plans for c in plan.columns))
 
 
 def value_text(c: Column, dtype: str) -> Column:
@@ -154,28 +163,22 @@ def diff_rows(src: DataFrame, tgt: DataFrame, plans: list[PairPlan], db_col: str
         raise ValueError("no verifiable pair to compare")
     key = plans[0].key
     dbs = [p.database_name for p in plans]
-    # The pair that shares the most columns goes first: it has them in source order.
-    names: list[str] = []
-    for p in sorted(plans, key=lambda p: (-len(p.columns), p.database_name)):
-        for c in p.columns:
-            if c.name not in names:
-                names.append(c.name)
+    names = column_order(plans)
     src_cols = set(src.columns)
     tgt_cols = set(tgt.columns)
     s_sel = [F.col(db_col).alias("database_name"), *[F.col(k) for k in key]]
     t_sel = list(s_sel)
-    raw_s, raw_t, diffs, incomps = [], [], [], []
+    raw_s, raw_t, fixes, diffs, incomps = [], [], [], [], []
     for name in names:
-        per_db = {p.database_name: next((c for c in p.columns if c.name == name), None) for p in plans}
-        modes = {db: cp.mode for db, cp in per_db.items() if cp is not None}
-        same_type = len({_NATIVE.get(m, "string") for m in modes.values()}) == 1
-        s_expr, t_expr = None, None
-        by_mode: dict[str, list[str]] = {}
+        modes = {p.database_name: c.types for p in plans for c in p.columns if c.name == name}
+        by_mode: dict[tuple[str, str], list[str]] = {}
         for db, mode in modes.items():
             by_mode.setdefault(mode, []).append(db)
-        for mode, mode_dbs in by_mode.items():
-            sv = _align(F.col(name), name, mode, "s") if name in src_cols else F.lit(None)
-            tv = _align(F.col(name), name, mode, "t") if name in tgt_cols else F.lit(None)
+        same_type = len({compared_type(t) for mode in by_mode for t in mode}) == 1
+        s_expr, t_expr = None, None
+        for (own_s, own_t), mode_dbs in by_mode.items():
+            sv = comparable_form(F.col(name), own_s, own_t) if name in src_cols else F.lit(None)
+            tv = comparable_form(F.col(name), own_t, own_s) if name in tgt_cols else F.lit(None)
             if not same_type:
                 sv, tv = sv.cast("string"), tv.cast("string")
             cond = F.col(db_col).isin(*mode_dbs)
@@ -190,7 +193,11 @@ def diff_rows(src: DataFrame, tgt: DataFrame, plans: list[PairPlan], db_col: str
         t_sel.append(t_raw.alias(f"_rt_{name}"))
         raw_s.append(F.col(f"_rs_{name}").alias(name))
         raw_t.append(F.col(f"_rt_{name}").alias(name))
-        incomp_dbs = [db for db, m in modes.items() if m == "incomparable"]
+        reshaped = [db for db, (own, other) in modes.items() if own not in TEXT_TYPES and other in TEXT_TYPES]
+        own_form = F.col(f"_rs_{name}")
+        fixes.append((F.when(F.col("database_name").isin(*reshaped), F.col(f"_s_{name}").cast("string"))
+                      .otherwise(own_form.cast("string")) if reshaped else own_form).alias(name))
+        incomp_dbs = [db for db, mode in modes.items() if set(mode) == {"text", "varbit"}]
         both = F.col("_sp") & F.col("_tp")
         if incomp_dbs:
             inc_here = F.col("database_name").isin(*incomp_dbs)
@@ -219,6 +226,7 @@ def diff_rows(src: DataFrame, tgt: DataFrame, plans: list[PairPlan], db_col: str
     return j.select("database_name", *key, "status", "mismatching_columns", "incomparable_columns",
                     F.when(F.col("_sp"), F.struct(*raw_s)).alias("src") if raw_s else F.lit(None).alias("src"),
                     F.when(F.col("_tp"), F.struct(*raw_t)).alias("tgt") if raw_t else F.lit(None).alias("tgt"),
+                    F.when(F.col("_sp"), F.struct(*fixes)).alias("fix") if fixes else F.lit(None).alias("fix"),
                     key_json.alias("key_json"))
 
 
@@ -325,7 +333,7 @@ def repair_target(tgt: DataFrame, diff: DataFrame, key: list[str], db_col: str =
                   ) -> tuple[DataFrame, DataFrame]:
     """Make the target equal to the source on the compared columns.
 
-    Missing keys are inserted with the source values (other columns NULL),
+    Missing keys are inserted with the source values in the target's form (other columns NULL),
     mismatching keys get only their differing columns set, extraneous keys
     are deleted.  Returns ``(repaired_target, actions)``."""
     bad = diff.filter(F.col("status").isin("missing", "mismatching", "extraneous"))
@@ -335,24 +343,24 @@ def repair_target(tgt: DataFrame, diff: DataFrame, key: list[str], db_col: str =
         .otherwise("delete").alias("action"),
         F.when(F.col("status") == "mismatching", F.col("mismatching_columns"))
         .otherwise(F.array().cast("array<string>")).alias("changed_columns"))
-    src_fields = diff.schema["src"].dataType.fieldNames() if diff.schema["src"].dataType.typeName() == "struct" else []
+    src_fields = diff.schema["fix"].dataType.fieldNames() if diff.schema["fix"].dataType.typeName() == "struct" else []
     t = tgt.withColumnRenamed(db_col, "database_name")
     fixes = bad.filter(F.col("status") != "missing").select(
         "database_name", *key, F.col("status").alias("_status"), F.col("mismatching_columns").alias("_mism"),
-        F.col("src").alias("_src"))
+        F.col("fix").alias("_fix"))
     j = t.join(fixes, ["database_name", *key], "left").filter(
         F.coalesce(F.col("_status"), F.lit("")) != "extraneous")
     out_cols = []
     for c in t.columns:
         if c in src_fields:
             upd = F.array_contains(F.coalesce("_mism", F.array().cast("array<string>")), c)
-            out_cols.append(F.when(upd, F.col(f"_src.{c}").cast(t.schema[c].dataType)).otherwise(F.col(c)).alias(c))
+            out_cols.append(F.when(upd, F.col(f"_fix.{c}").cast(t.schema[c].dataType)).otherwise(F.col(c)).alias(c))
         else:
             out_cols.append(F.col(c))
     updated = j.select(*out_cols)
     inserts = diff.filter(F.col("status") == "missing").select(
         *[(F.col(c) if c == "database_name" or c in key else
-           F.col(f"src.{c}").cast(t.schema[c].dataType) if c in src_fields else F.lit(None).cast(t.schema[c].dataType))
+           F.col(f"fix.{c}").cast(t.schema[c].dataType) if c in src_fields else F.lit(None).cast(t.schema[c].dataType))
           .alias(c) for c in t.columns])
     repaired = updated.unionByName(inserts).withColumnRenamed("database_name", db_col)
     return repaired, actions

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from pyspark.storagelevel import StorageLevel
 
-from ..functions import sql as S
+from ..functions.json_text import canonical_json_column
 from ..operators import catalog as CAT
 from ..operators import compare as CMP
 from ..sources.scans import lookup_keys as _lookup_keys
@@ -42,6 +42,11 @@ def common_tables(catalog: DataFrame) -> DataFrame:
     return CAT.diff_table_lists(catalog).filter(F.col("status") == "common")
 
 
+def snapshot_names(table: str) -> tuple[str, str]:
+    """Exported copies of a table on the source and on the target."""
+    return SNAPSHOTS.get(table, (f"src_{table}", f"dst_{table}"))
+
+
 def table_diff(spark: SparkSession, tables_dir: str, table: str, tables: DataFrame | None = None,
                all_plans: list[CMP.PairPlan] | None = None) -> tuple[DataFrame | None, list[CMP.PairPlan]]:
     """Row diff of one logical table over every verifiable database pair."""
@@ -51,7 +56,7 @@ def table_diff(spark: SparkSession, tables_dir: str, table: str, tables: DataFra
     plans = [p for p in all_plans if p.table_name == table]
     if not plans:
         return None, []
-    src_name, dst_name = SNAPSHOTS[table]
+    src_name, dst_name = snapshot_names(table)
     return CMP.diff_rows(t[src_name], t[dst_name], plans), plans
 
 
@@ -162,7 +167,7 @@ def _typed_side(spark: SparkSession, tables_dir: str, side: str) -> DataFrame:
             if c != col:
                 continue
             if ty in CMP.JSON_TYPES:
-                v = F.expr(S.canonical_json_text(col))
+                v = canonical_json_column(col)
             elif ty == "uuid":
                 v = F.lower(col)
             else:
@@ -183,10 +188,10 @@ def align_types(spark: SparkSession, tables_dir: str) -> DataFrame:
                 if p.database_name == "store_fir" and p.table_name == "customers")
     cols = {c.name: c for c in plan.columns if c.name in ("prefs", "external_ref")}
     out = []
-    for side, name, s in (("source", "src_customers", "s"), ("target", "dst_customers", "t")):
+    for side, name, own in (("source", "src_customers", 0), ("target", "dst_customers", 1)):
         df = t[name].filter(F.col("db_name") == "store_fir")
         out.append(df.select(F.lit(side).alias("side"), "id",
-                             *[CMP._align(F.col(c), c, cols[c].mode, s).cast("string").alias(c)
+                             *[CMP.comparable_form(F.col(c), cols[c].types[own], cols[c].types[1 - own]).cast("string").alias(c)
                                for c in ("prefs", "external_ref")]))
     return out[0].unionByName(out[1])
 
@@ -233,7 +238,7 @@ def all_diffs(spark: SparkSession, tables_dir: str, tables: DataFrame | None = N
               ) -> list[tuple[str, DataFrame, list[CMP.PairPlan]]]:
     out = []
     all_plans = CMP.plan_pairs(Tables(spark, tables_dir)["catalog_columns"], tables)
-    for table in ("customers", "orders", "order_items"):
+    for table in dict.fromkeys(p.table_name for p in all_plans):
         d, plans = table_diff(spark, tables_dir, table, tables, all_plans)
         if d is not None:
             # A job reads each diff for its summary and its findings: keep it.
@@ -304,20 +309,20 @@ def findings(spark: SparkSession, tables_dir: str, tables: DataFrame | None = No
         F.concat(F.lit("rows not compared: "), F.col("reason")).alias("message"))
     parts = [table_level, dc, cv]
     for table, d, plans in all_diffs(spark, tables_dir, common if tables is not None else None):
-        names = [c for c in TABLE_TYPES[table] if any(c == cp.name for p in plans for cp in p.columns)]
-        types = TABLE_TYPES[table]
+        types = {f.name: f.dataType.simpleString() for f in d.schema["src"].dataType.fields} if plans[0].columns else {}
+        names = list(types)
         bad = d.filter(F.col("status").isin("missing", "extraneous", "mismatching"))
         kind = (F.when(F.col("status") == "missing", "missing_row")
                 .when(F.col("status") == "extraneous", "extraneous_row").otherwise("mismatching_row"))
         rows = bad.select(
-            "database_name", F.lit("public").alias("schema_name"), F.lit(table).alias("table_name"),
+            "database_name", F.lit(plans[0].schema_name).alias("schema_name"), F.lit(table).alias("table_name"),
             kind.alias("kind"), "key_json", null_s.alias("column_name"), null_s.alias("reason"),
             F.when(F.col("status") == "mismatching", F.col("mismatching_columns")).alias("mismatching_columns"),
             F.when(F.col("src").isNotNull(), _values_map("src", names, types)).alias("source_values"),
             F.when(F.col("tgt").isNotNull(), _values_map("tgt", names, types)).alias("destination_values"),
             F.concat(F.lit("row "), F.col("status")).alias("message"))
         cells = bad.filter(F.col("status") == "mismatching").select(
-            "database_name", F.lit("public").alias("schema_name"), F.lit(table).alias("table_name"),
+            "database_name", F.lit(plans[0].schema_name).alias("schema_name"), F.lit(table).alias("table_name"),
             F.lit("mismatching_column").alias("kind"), "key_json",
             F.explode("mismatching_columns").alias("column_name"), null_s.alias("reason"),
             F.lit(None).cast("array<string>").alias("mismatching_columns"),
@@ -413,7 +418,7 @@ def verify_and_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "verify_and_repair")
     parts = []
     for table, d, plans in all_diffs(spark, tables_dir):
-        src_name, dst_name = SNAPSHOTS[table]
+        src_name, dst_name = snapshot_names(table)
         key = plans[0].key
         repaired, actions = CMP.repair_target(t[dst_name], d, key)
         repaired.write.parquet(f"{folder}/{dst_name}")

@@ -120,9 +120,11 @@ def accept_repeated_names(spark: SparkSession) -> None:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one table of ``tables_dir`` under its declared schema."""
+    """Read one table of ``tables_dir`` under its declared schema.  Tables without one, which only
+    verification reads, have the columns of their files."""
     accept_repeated_names(spark)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(table_path(tables_dir, name))
 
 
 class Tables:

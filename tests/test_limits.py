@@ -29,7 +29,18 @@ def test_long_chains_and_circles_of_deletes_end(spark):
     length = 12
     rows = spark.range(length).select(F.lit("shop").alias("db_name"), "id", ((F.col("id") + length - 1) % length).alias("parent"))
     found = apply_delete_actions({"part": rows}, {"part": rows.filter("id = 0")}, catalog, links).collect()
-    assert len(found) == length and {r.effect for r in found} == {"deleted"}
+    assert len(found) == length - 1 and {r.effect for r in found} == {"deleted"}
+
+
+def test_a_blocked_row_is_not_followed(spark):
+    """Row 1 deletes 2, which deletes 3; 4 follows 2 but row 1 blocks it, so 5, which follows 4, stays."""
+    columns = [("id", 1), ("parent", None), ("owner", None)]
+    catalog = spark.createDataFrame([("target", "shop", "public", "part", i, c, "int8", "base", i == 1, None, pk, None) for i, (c, pk) in enumerate(columns, 1)], CATALOG)
+    link = lambda column, action: ("target", "shop", "public", "part", f"fk_{column}", "foreign_key", [column], "part", ["id"], action, None)
+    links = spark.createDataFrame([link("parent", "cascade"), link("owner", "restrict")], CONSTRAINTS)
+    rows = spark.createDataFrame([("shop", 1, None, None), ("shop", 2, 1, None), ("shop", 3, 2, None), ("shop", 4, 2, 1), ("shop", 5, 4, None)], "db_name string, id long, parent long, owner long")
+    found = apply_delete_actions({"part": rows}, {"part": rows.filter("id = 1")}, catalog, links).collect()
+    assert sorted((r.key_json, r.effect) for r in found) == [('{"id":2}', "deleted"), ('{"id":3}', "deleted"), ('{"id":4}', "blocked")]
 
 
 @pytest.mark.parametrize("parts", [1, 3])
