@@ -5,10 +5,10 @@ largest value of each are kept, so one evaluation gives two samples of the simil
 several values put similar sets into common buckets; links are confirmed on the full sets.
 
 Documents with equal sets are represented by one of them. Within a bucket, sets are first
-compared with a hub each round, and linked ones count as one from then on; only sets that are
-still apart after that are compared with the rest of their bucket. So large groups of copies
-cost a few comparisons per document, not one for each pair. That last comparison is pruned
-exactly, see remaining_pairs.
+compared with a hub each round, and linked ones count as one from then on. The first hub is the
+set that meets most others, often the original of the copies. Only sets that are still apart after
+that are compared with the rest of their bucket. So large groups of copies cost a few comparisons
+per document, not one for each pair. That last comparison is pruned exactly, see remaining_pairs.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shadowsync.llm.components import connected_components
@@ -29,7 +29,7 @@ from shadowsync.session import broadcast_if_small, write_through
 BAND_VALUES, BANDS = 6, 44
 
 #: Rounds in which the sets of a bucket are compared with one of them.
-HUB_ROUNDS = 3
+HUB_ROUNDS = 2
 
 _MULTIPLIERS = mix(np.arange(1, BAND_VALUES * BANDS // 2 + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -119,8 +119,10 @@ def remaining_pairs(now: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     now: bucket, node, component and main, the bucket's largest component. The shingles that are
     usual in a main component form its core. Two sets that share no shingle outside the core have
-    no more in common than the smaller of their parts inside it. So a linked pair either shares
-    an unusual shingle, or both have enough inside. All other pairs are left out unseen.
+    no more in common than the smaller of their parts inside it. So a linked pair either has
+    enough inside, or shares unusual shingles. How many a set must share follows from its size;
+    with all but so many of its shingles, the rarest first, it meets every partner. Pairs that
+    meet are counted out on their unusual shingles. All other pairs are left out unseen.
     """
 
     def union(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,13 +152,22 @@ def remaining_pairs(now: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     parts = write_through(parts.mapInArrow(split, "main long, node long, component long, size long, inside long, unusual array<long>"), "inside-and-unusual")
     renamed = lambda df, *same: df.select(*same, *(F.col(c).alias(f"other_{c}") for c in df.columns if c not in same))
 
-    by_shingle = parts.select("main", "node", "component", F.explode("unusual").alias("shingle"))
-    sharing = by_shingle.filter("component <> main").join(renamed(by_shingle, "main", "shingle"), ["main", "shingle"]).filter("component <> other_component")
+    needed = F.greatest(F.ceil(F.col("size") * percent / 100 - F.col("inside")), F.lit(1))
+    by_shingle = parts.select("main", "node", "component", (F.size("unusual") - needed + 1).alias("rarest"), F.explode("unusual").alias("shingle"))
+    usage = by_shingle.groupBy("main", "shingle").agg(F.count(F.lit(1)).alias("uses")).filter("uses > 1")
+    rare_first = Window.partitionBy("main", "node").orderBy(F.coalesce("uses", F.lit(1)), "shingle")
+    rarest = by_shingle.join(usage, ["main", "shingle"], "left").withColumn("rank", F.row_number().over(rare_first)).filter("rank <= rarest AND uses > 1")
+    rarest = write_through(rarest.select("main", "shingle", "node", "component"), "rarest-shingles")
+    sharing = rarest.filter("component <> main").join(renamed(rarest, "main", "shingle"), ["main", "shingle"]).filter("component <> other_component")
+    sharing = write_through(sharing.select("main", *ordered("node", "other_node")).distinct(), "sharing-pairs")
+    part = lambda x: parts.select("main", F.col("node").alias(x), *(F.col(c).alias(f"{x}_{c}") for c in ("size", "inside", "unusual")))
+    common = F.size(F.array_intersect("a_unusual", "b_unusual")) + F.least("a_inside", "b_inside")
+    sharing = sharing.join(part("a"), ["main", "a"]).join(part("b"), ["main", "b"]).filter((100 + percent) * common >= percent * (F.col("a_size") + F.col("b_size")))
     members = now.select("bucket", "main", "node").join(parts.drop("unusual"), ["main", "node"]).drop("main")
     enough = (100 + percent) * F.least("inside", "other_inside") >= percent * (F.col("size") + F.col("other_size"))
     apart = members.join(now.filter("component <> main"), ["bucket", "node"], "left_semi")
     inside = apart.join(renamed(members, "bucket"), "bucket").filter((F.col("component") != F.col("other_component")) & enough)
-    return sharing.select(*ordered("node", "other_node")).unionAll(inside.select(*ordered("node", "other_node")))
+    return sharing.select("a", "b").unionAll(inside.select(*ordered("node", "other_node")))
 
 
 def ordered(one: str, other: str) -> list[F.Column]:
@@ -165,12 +176,17 @@ def ordered(one: str, other: str) -> list[F.Column]:
 
 def link_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components of the nodes that share a bucket, by links of at least `percent`: (node, component)."""
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
+    central = members.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("company"))
+    members = write_through(members.join(central, "node"), "members-and-company")
     components = members.select("node", F.col("node").alias("component")).distinct()
     links = tested = None
     for turn in range(HUB_ROUNDS + 1):
         now = members.join(components, "node")
-        shares = now.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"), F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("node"))
-        main = shares.groupBy("bucket").agg(F.count(F.lit(1)).alias("parts"), F.max_by("component", F.struct("n", "component")).alias("main"), F.max_by("node", F.struct("n", "component")).alias("hub"))
+        central = F.max(F.struct("company", "node")) if turn == 0 else F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node"))
+        shares = now.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"), central.alias("central"))
+        main = shares.groupBy("bucket").agg(F.count(F.lit(1)).alias("parts"), F.max(F.struct("n", "central", "component")).alias("main"))
+        main = main.select("bucket", "parts", "main.component", "main.central.node").toDF("bucket", "parts", "main", "hub")
         now = write_through(now.join(main.filter("parts > 1").drop("parts"), "bucket"), "bucket-members")
         apart = now.filter("component <> main")
         if turn < HUB_ROUNDS:

@@ -2,8 +2,9 @@ import re
 
 import numpy as np
 
+from shadowsync.llm import near_dedup
 from shadowsync.llm.components import connected_components
-from shadowsync.llm.near_dedup import find_near_duplicates, near_duplicates
+from shadowsync.llm.near_dedup import confirm, find_near_duplicates, near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -62,6 +63,27 @@ def test_matches_all_pairs(spark):
         assert found == expected
 
 
+def test_pairs_do_not_grow_with_the_square_of_a_group(spark, monkeypatch):
+    # Made-up copies of one text, each edited in up to a tenth of its words, and all with one passage of a few.
+    rng = np.random.default_rng(6)
+    original, passages = [f"w{i}" for i in range(120)], [" ".join(f"p{i}x{j}" for j in range(12)) for i in range(3)]
+
+    def compared(copies):
+        rows = []
+        for i in range(copies):
+            copy = list(original)
+            for at in rng.integers(0, 120, rng.integers(0, 13)):
+                copy[at] = f"edit{rng.integers(10**6)}"
+            rows.append((i, " ".join([*copy, passages[i % 3]])))
+        pairs = []
+        monkeypatch.setattr(near_dedup, "confirm", lambda found, *rest: pairs.append(found.count()) or confirm(found, *rest))
+        assert {r.doc_id: r.component_id for r in find_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()} == {d: c for d, (_, c) in brute_force(rows, 2).items()}
+        return sum(pairs)
+
+    small, large = compared(100), compared(200)
+    assert large < 3 * small and large < 200 * 199 / 8
+
+
 def test_rows_without_id_and_empty_table(spark):
     rows = [(None, "a b c"), (None, "a b c"), (1, "a b c"), (1, "a b c"), (2, "A b c")]
     found = sorted(map(tuple, find_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()), key=str)
