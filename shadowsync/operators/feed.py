@@ -411,13 +411,14 @@ ROW_JSON_SQL = ("concat('{', array_join(transform(typed, t -> concat(" + S.json_
                 + ", ':', " + S.json_fragment("t.sv", "t.fam") + ")), ','), '}')")
 
 
-def changes(decoded: DataFrame) -> DataFrame:
+def changes(decoded: DataFrame, *more: str) -> DataFrame:
     """Admitted row changes: one row per event of an accepted request, with
-    its destination, arrival position, commit time, typed key and image.
+    its destination, arrival position, commit time, typed key and image, and
+    ``more`` columns of the request, such as ``received_at``.
     The image columns are derived after the explode, so jobs that do not
     select them do not compute them."""
     return (_typed_events(decoded).filter(F.col("outcome") == "accepted")
-            .select("mapping_id", "dest_table", "table_order", "request_seq",
+            .select("mapping_id", "dest_table", "table_order", "request_seq", *more,
                     F.col("pos").cast("int").alias("pos"), "op", "hlc",
                     F.col("ckey").alias("key_json"), F.expr(ROW_JSON_SQL).alias("row_json"),
                     F.transform("typed", lambda t: F.struct(t["name"].alias("name"), t["sv"].alias("sv")))

@@ -9,8 +9,10 @@ from math import ceil
 
 import pytest
 
+from shadowsync.operators import apply as AP
 from shadowsync.operators import history as H
 from shadowsync.operators import lateness as L
+from shadowsync.operators import ordering as O
 from shadowsync.plans import audits as A
 from shadowsync.plans import replication as R
 from shadowsync.sources.tables import SNAPSHOTS, Tables
@@ -234,3 +236,80 @@ def test_trace_unmatched_rows(spark, d, feed):
             expected[key] = ("missing" if key[2] in source else "extraneous", *state)
     found = A.trace_unmatched_rows(spark, d).collect()
     assert {key_of(r): tuple(r)[3:] for r in found} == expected and len(found) == len(expected) > 0
+
+
+def test_verify_while_draining(spark, d, feed):
+    days = {r.request_seq: r.day for r in R.read_changefeed_job(spark, d).selectExpr("request_seq", "(unix_micros(received_at) div 86400000000) day").collect()}
+    rest = 20787  # 2026-11-30 in days since 1970
+
+    def state(until):
+        found = {}
+        for seq in sorted(s for s in feed.accepted if days[s] < until):
+            for ev in feed.payloads[seq]:
+                op = decide(ev)[0]
+                m = feed.target(seq, ev)
+                names = {c.column_name for c in table_of(m, feed.cols)[0]}
+                key = feed.key(seq, ev, op) or (m.mapping_id, m.dest_table, ())
+                found[key] = json.dumps({k: v for k, v in ev["after"].items() if k in names and v is not None}, sort_keys=True) if op == "upsert" else None
+        return {k: v for k, v in found.items() if v is not None}
+
+    source, reads = state(rest), [state(rest - 6 + n) for n in range(6)]
+    expected = {(m.mapping_id, m.dest_table): [0] * 6 for rows in feed.maps.values() for m in rows}
+    for key in source.keys() | set().union(*reads):
+        counts, own = expected[key[:2]], source.get(key)
+        counts[0] += own is not None
+        settled = next((n for n, read in enumerate(reads) if read.get(key) == own), None)
+        counts[5] += settled != 0
+        if settled is None:
+            counts[2 if key not in reads[-1] else 4 if own is None else 3] += 1
+        elif own is not None:
+            counts[1] += 1
+    found = A.verify_while_draining(spark, d).collect()
+    assert {tuple(r)[:2]: list(r)[2:] for r in found} == expected and len(found) == len(expected)
+
+
+def test_compare_apply_orders(spark, d, feed):
+    links = {(r.mapping_id, r.dest_table, r.parent, tuple(r.fk_columns)) for r in O.parent_links(Tables(spark, d)["mapping_tables"], Tables(spark, d)["catalog_constraints"]).collect()}
+    events = defaultdict(list)
+    for seq in sorted(feed.accepted):
+        for pos, ev in enumerate(feed.payloads[seq]):
+            op = decide(ev)[0]
+            m = feed.target(seq, ev)
+            events[m.mapping_id].append((seq, pos, op, m.dest_table, (feed.key(seq, ev, op) or (0, 0, ()))[2], ev["after"]))
+    steps = {(r.mapping_id, r.dest_table): r.position for r in AP.table_steps(AP.table_depths(Tables(spark, d)["mapping_tables"], Tables(spark, d)["catalog_constraints"])).collect()}
+    expected = {}
+    for mapping in feed.maps:
+        mine = events[mapping]
+        last = {(table, key): (seq, pos, op, table, key, after) for seq, pos, op, table, key, after in mine}
+        orders = {
+            "arrival": mine,
+            "batch": sorted(mine, key=lambda e: (e[0], e[2] == "delete", e[1])),
+            "collapsed": sorted((e for e in last.values() if e[2] == "upsert" and (mapping, e[3]) in steps), key=lambda e: (steps[mapping, e[3]], e[4])),
+        }
+        for name, order in orders.items():
+            there, orphans = set(), []
+            for seq, pos, op, table, key, after in order:
+                if op == "delete":
+                    there.discard((table, key))
+                    continue
+                refs = [(parent, tuple(int(after[c]) for c in columns)) for m, t, parent, columns in links if (m, t) == (mapping, table) and all(after.get(c) is not None for c in columns)]
+                if any(ref not in there for ref in refs):
+                    orphans.append((table, seq, pos))
+                there.add((table, key))
+            expected[mapping, name] = (len(order), len(orphans), *(orphans[0] if orphans else (None,) * 3))
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in A.compare_apply_orders(spark, d).collect()}
+    # The loop tells rows apart by their key, so it can't judge mappings with a table that has none.
+    keyed = {mapping for mapping, rows in feed.maps.items() if all(table_of(m, feed.cols)[1] for m in rows)}
+    assert found.keys() == expected.keys() and len(keyed) > 3
+    assert {k: v for k, v in found.items() if k[0] in keyed} == {k: v for k, v in expected.items() if k[0] in keyed}
+
+
+def test_orphans_of_a_hot_parent(spark):
+    """One parent that comes and goes, and 60 children that name it."""
+    value = lambda name, sv: [(name, sv)]
+    rows = [("arrival", "m", "p", "1", i, 0, "delete" if i % 20 else "upsert", Decimal(i), value("id", "1")) for i in range(0, 120, 10)]
+    rows += [("arrival", "m", "c", str(i), i, 0, "upsert", Decimal(i), value("p_id", "1")) for i in range(1, 120, 2)]
+    ordered = spark.createDataFrame(rows, "apply_order string, mapping_id string, dest_table string, key_json string, request_seq long, pos int, op string, place decimal(38,0), values array<struct<name:string,sv:string>>")
+    links = spark.createDataFrame([("m", "c", "p", ["p_id"], ["id"], "fk")], "mapping_id string, dest_table string, parent string, fk_columns array<string>, ref_columns array<string>, constraint_name string")
+    found = {r.request_seq for r in O.find_orphans(ordered, links, rows_at_once=9).collect()}
+    assert found == {i for i in range(1, 120, 2) if i // 10 % 2}
