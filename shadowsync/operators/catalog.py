@@ -9,6 +9,7 @@ pk_position``), so one job covers every table of every database.
 from __future__ import annotations
 
 import re
+from fnmatch import translate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,42 +75,15 @@ def select_tables(tables: DataFrame, include_schema: str = ".*", include_table:
     return tables.filter(keep)
 
 
-def glob_to_regex(glob: str) -> str:
-    """Anchored Java regex of a glob: ``*`` any run, ``?`` one character,
-    ``[...]`` one character of a set or range."""
-    out, i = ["^"], 0
-    while i < len(glob):
-        c = glob[i]
-        if c == "*":
-            out.append(".*")
-        elif c == "?":
-            out.append(".")
-        elif c == "[":
-            j = glob.find("]", i + 1)
-            if j == -1:
-                out.append(re.escape(c))
-            else:
-                body = glob[i + 1:j]
-                if body.startswith("!"):
-                    body = "^" + body[1:]
-                out.append("[" + body.replace("\\", "\\\\") + "]")
-                i = j
-        else:
-            out.append(re.escape(c))
-        i += 1
-    out.append("$")
-    return "".join(out)
-
-
 def select_tables_glob(tables: DataFrame, selectors: list[dict]) -> DataFrame:
     """Tables matched by any selector; each selector (``database``,
     ``schema`` default ``public``, ``table`` default ``*``) is evaluated on
     its own and the results are united."""
     cond: Column | None = None
     for sel in selectors:
-        c = (F.col("database_name").rlike(glob_to_regex(sel.get("database") or "*"))
-             & F.col("schema_name").rlike(glob_to_regex(sel.get("schema") or "public"))
-             & F.col("table_name").rlike(glob_to_regex(sel.get("table") or "*")))
+        c = (F.col("database_name").rlike("^" + translate(sel.get("database") or "*"))
+             & F.col("schema_name").rlike("^" + translate(sel.get("schema") or "public"))
+             & F.col("table_name").rlike("^" + translate(sel.get("table") or "*")))
         cond = c if cond is None else (cond | c)
     return tables.filter(cond if cond is not None else F.lit(False))
 

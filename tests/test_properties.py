@@ -1,24 +1,10 @@
 """Property tests of predicates against brute force."""
 
-import fnmatch
-import re
-
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shadowsync.operators.catalog import glob_to_regex
 from shadowsync.sources.scans import scan_key_range
 
-names = st.text(alphabet="abcd_.-xyz", min_size=0, max_size=6)
-globs = st.text(alphabet="abc*?_.", min_size=0, max_size=5)
-
-
-@settings(max_examples=300, deadline=None)
-@given(globs, names)
-def test_glob_matches_fnmatch(glob, name):
-    assert bool(re.match(glob_to_regex(glob), name)) == fnmatch.fnmatchcase(name, glob)
-
-
 keys = st.lists(st.tuples(st.integers(0, 4), st.integers(0, 4)), min_size=0, max_size=25, unique=True)
 bound = st.tuples(st.integers(-1, 5), st.integers(-1, 5))
 
