@@ -327,6 +327,39 @@ def summarize_by_shard(diff: DataFrame, truth: DataFrame, key: str, n: int = 8,
                       *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in cols])
 
 
+def uuid_number(c: Column) -> Column:
+    """A UUID as the unsigned integer of its first 64 bits, which sorts as its text does."""
+    return F.conv(F.substring(F.replace(F.lower(c), F.lit("-"), F.lit("")), 1, 16), 16, 10).cast("decimal(20,0)")
+
+
+def number_uuid(c: Column) -> Column:
+    """The smallest UUID with these first 64 bits."""
+    digits = F.lpad(F.lower(F.conv(c.cast("decimal(20,0)").cast("string"), 10, 16)), 16, "0")
+    return F.regexp_replace(digits, "^(.{8})(.{4})(.{4})$", "$1-$2-$3-0000-000000000000")
+
+
+def shard_by_value(keys: DataFrame, n: int = 8) -> DataFrame:
+    """Keys per equal-width range of ``value``, a double or a whole decimal, for each ``database_name``.
+
+    As in :func:`shard_bounds`, a step is at least 1, and there is one shard if all keys are equal.
+    Null keys are left out and repeated ones count.  ``lower`` is NULL for the first shard.  A
+    shard without keys has no rows but is listed."""
+    keys = keys.filter(F.col("value").isNotNull())
+    kind = keys.schema["value"].dataType
+    whole = kind.typeName() == "decimal"
+    width = (F.col("_max") - F.col("_min")) / n
+    bounds = (keys.groupBy("database_name").agg(F.min("value").alias("_min"), F.max("value").alias("_max"))
+              .withColumn("step", F.greatest(F.floor(width) if whole else width, F.lit(1)))
+              .withColumn("last", F.when(F.col("_min") == F.col("_max"), 0).otherwise(n - 1))
+              .withColumn("lowers", F.transform(F.sequence(F.lit(0), "last"), lambda i: (F.col("_min") + i * F.col("step")).cast("decimal(38,0)" if whole else kind))))
+    shard = F.greatest(F.size(F.filter("lowers", lambda low: low <= F.col("value"))) - 1, F.lit(0))
+    rows = (keys.join(F.broadcast(bounds.select("database_name", "lowers")), "database_name")
+            .groupBy("database_name", shard.alias("shard")).agg(F.count(F.lit(1)).alias("rows")))
+    return (bounds.select("database_name", F.posexplode("lowers").alias("shard", "lower")).join(rows, ["database_name", "shard"], "left")
+            .select("database_name", "shard", F.when(F.col("shard") > 0, F.col("lower")).alias("lower"),
+                    F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
+
+
 # ------------------------------------------------------------------ repair
 
 def repair_target(tgt: DataFrame, diff: DataFrame, key: list[str], db_col: str = "db_name"

@@ -135,6 +135,17 @@ def shard_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CMP.shard_by_key(Tables(spark, tables_dir)["src_orders"], "id", 8)
 
 
+def shard_uuid_and_float_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight key ranges per database for a key of UUIDs and one of floating-point numbers."""
+    t = Tables(spark, tables_dir)
+    database = F.col("db_name").alias("database_name")
+    uuids = CMP.shard_by_value(t["src_customers"].select(database, CMP.uuid_number(F.col("external_ref")).alias("value")))
+    floats = CMP.shard_by_value(t["src_orders"].select(database, F.col("total_cents").cast("double").alias("value")))
+    row = lambda kind, uuid, number: ("database_name", F.lit(kind).alias("key_type"), "shard", uuid.alias("lower_uuid"), number.alias("lower_number"), "rows")
+    return (uuids.select(*row("uuid", CMP.number_uuid(F.col("lower")), F.lit(None).cast("double")))
+            .unionByName(floats.select(*row("float8", F.lit(None).cast("string"), F.col("lower")))))
+
+
 def export_json_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ..sources.export import export_json_rows as _export
     from ..sources.export import write_json_lines
