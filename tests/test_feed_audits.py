@@ -313,3 +313,30 @@ def test_orphans_of_a_hot_parent(spark):
     links = spark.createDataFrame([("m", "c", "p", ["p_id"], ["id"], "fk")], "mapping_id string, dest_table string, parent string, fk_columns array<string>, ref_columns array<string>, constraint_name string")
     found = {r.request_seq for r in O.find_orphans(ordered, links, rows_at_once=9).collect()}
     assert found == {i for i in range(1, 120, 2) if i // 10 % 2}
+
+
+def admitted(feed):
+    """All admitted changes by key: (request_seq, pos, op, commit time, row image)."""
+    found = defaultdict(list)
+    for seq in sorted(feed.accepted):
+        for pos, ev in enumerate(feed.payloads[seq]):
+            op, _, hlc = decide(ev)
+            keyless = feed.mapping[seq], feed.target(seq, ev).dest_table, ()
+            found[feed.key(seq, ev, op) or keyless].append((seq, pos, op, hlc, ev.get("after") if op == "upsert" else None))
+    return found
+
+
+def test_last_changes_by_arrival_and_by_commit_time(spark, d, feed):
+    by_arrival, by_time, rolled_back = {}, {}, {}
+    for key, changes in admitted(feed).items():
+        last = max(changes, key=lambda c: c[:2])
+        by_arrival[key] = (last[2], *last[:2])
+        timed = [c for c in changes if c[3] is not None]
+        if timed:
+            latest = max(timed, key=lambda c: (c[3], *c[:2]))
+            by_time[key] = (latest[2], latest[3], *latest[:2])
+            if len(timed) == len(changes) and (last[2], last[4]) != (latest[2], latest[4]):
+                rolled_back[key] = (*last[:2], *latest[:2], last[3], latest[3])
+    for job, expected in ((R.collapse_changes, by_arrival), (R.collapse_changes_by_hlc, by_time), (R.stale_replays, rolled_back)):
+        found = job(spark, d).collect()
+        assert {key_of(r): tuple(r)[3:] for r in found} == expected and len(found) == len(expected) > 0, job.__name__
