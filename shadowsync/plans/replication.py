@@ -37,6 +37,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/shadowsync/{job}/{uuid.uuid4().hex}"
 
 
+def publish_run(spark: SparkSession, job: str, tables: dict[str, DataFrame],
+                partition_by: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
+    """Write the tables of one run of ``job`` to a fresh store that shows all of them or none, and read them back."""
+    manifest = TableStore(spark, run_folder(spark, job)).publish(tables, {}, partition_by)
+    # The declared schema keeps partition values as text: a mapping may be named 007.
+    return {name: spark.read.schema(df.schema).parquet(manifest["tables"][name]).select(*df.columns) for name, df in tables.items()}
+
+
 def materialized(df: DataFrame) -> DataFrame:
     """Persist a decoded frame so that filters on its derived columns do not
     re-evaluate the decoding (the optimizer would otherwise substitute the
@@ -91,7 +99,11 @@ def project_typed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def admit_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FD.admit_batches(decoded(spark, tables_dir))
+    """Accept or reject every delivery.  Writes the outcomes, the events of accepted deliveries with their
+    position, and the rejected deliveries with their first error."""
+    dec = decoded(spark, tables_dir)
+    return publish_run(spark, "admit_batches", {"requests": FD.admit_batches(dec), "events": FD.changes(dec),
+                                                "dead_letters": FD.dead_letters(dec)})["requests"]
 
 
 def dead_letter_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,14 +147,17 @@ def collapse_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def collapse_changes_by_hlc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = A.collapse_changes(_narrow(feed_changes(spark, tables_dir)), "hlc")
-    return c.select(*A.KEY, "op", "hlc", "request_seq", "pos")
+    """The last change of every key by commit time.  Changes without one are written to a table of rejects."""
+    changes = feed_changes(spark, tables_dir)
+    last = A.collapse_changes(_narrow(changes), "hlc").select(*A.KEY, "op", "hlc", "request_seq", "pos")
+    rejects = A.changes_without_hlc(changes).select(*A.KEY, "op", "request_seq", "pos", "row_json", F.lit("no_commit_time").alias("error"))
+    return publish_run(spark, "collapse_changes_by_hlc", {"changes": last, "rejects": rejects})["changes"]
 
 
 def apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     ch = feed_changes(spark, tables_dir).filter(F.col("dest_table") == "orders")
-    shadow = A.merge_into_shadow(None, A.collapse_changes(ch, "arrival"))
-    return shadow.select("mapping_id", *A.typed_columns("values", ORDERS_TYPED))
+    shadow = A.merge_into_shadow(None, A.collapse_changes(ch, "arrival")).select("mapping_id", *A.typed_columns("values", ORDERS_TYPED))
+    return publish_run(spark, "apply_changes", {"orders": shadow}, {"orders": ["mapping_id"]})["orders"]
 
 
 def state_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,7 +273,12 @@ def replicate_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "replicate_feed")
     manifest = replicate(spark, read_changefeed(spark, tables_dir), t["mapping_tables"],
                          t["catalog_columns"], root)
-    return stored_shadow(spark, manifest).select(*A.KEY, "row_json")
+    shadows = stored_shadow(spark, manifest).select(*A.KEY, "row_json")
+    # One folder for each mapping and destination table, published with the watermarks they stand for.
+    manifest = TableStore(spark, root).publish(
+        {"shadows": shadows, "watermarks": stored_watermarks(spark, manifest)}, {"state_buckets": manifest["state_buckets"]},
+        {"shadows": ["mapping_id", "dest_table"]}, carry=manifest["tables"])
+    return spark.read.schema(shadows.schema).parquet(manifest["tables"]["shadows"]).select(*shadows.columns)
 
 
 # ------------------------------------------------------------------ SQL statements of the same results

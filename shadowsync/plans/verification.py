@@ -377,12 +377,17 @@ def verify_databases(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "verify_databases")
     findings(spark, tables_dir).write.parquet(f"{folder}/findings")
     out.write.parquet(f"{folder}/summary")
-    return spark.read.parquet(f"{folder}/summary")
+    summary = spark.read.parquet(f"{folder}/summary")
+    verdict(summary, spark.read.parquet(f"{folder}/findings")).write.parquet(f"{folder}/verdict")
+    return summary
 
 
 def verification_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    vt = verify_tables(spark, tables_dir)
-    f = findings(spark, tables_dir)
+    return verdict(verify_tables(spark, tables_dir), findings(spark, tables_dir))
+
+
+def verdict(vt: DataFrame, f: DataFrame) -> DataFrame:
+    """Pass or fail for each database and for the whole run, from its table summary and findings."""
     rows = vt.groupBy("database_name").agg(
         F.sum(F.when(F.col("table_status") == "verified", F.col("verified"))).alias("rows_checked"))
     fd = f.groupBy("database_name").agg(
@@ -421,7 +426,9 @@ def repair_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "repair_target")
     repaired.write.parquet(f"{folder}/dst_orders")
     actions.write.parquet(f"{folder}/actions")
-    return spark.read.parquet(f"{folder}/actions")
+    done = spark.read.parquet(f"{folder}/actions")
+    done.groupBy("database_name", "action").agg(F.count(F.lit(1)).alias("repairs")).write.parquet(f"{folder}/repairs")
+    return done
 
 
 def verify_and_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
