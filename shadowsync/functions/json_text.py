@@ -11,7 +11,7 @@ import json
 
 import pandas as pd
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 # The largest power of ten written out in full; beyond it the text would grow with the exponent.
 MAX_ZEROS = 400
@@ -95,6 +95,25 @@ def postgres_json(text: str | None) -> str | None:
     return rewritten(text, postgres_number, lambda name: (len(name.encode("utf-8", "replace")), name), " ")
 
 
+def written_keys(body: str | None, columns: str) -> list[str | None] | None:
+    """The key of every event of a delivery, with the values of ``columns`` (a JSON list) as they are written."""
+    if body is None:
+        return None
+    names = json.loads(columns)
+    try:
+        events = json.loads(body, parse_int=Number, parse_float=Number)["payload"]
+        keys = [event.get("key") if isinstance(event, dict) else None for event in events]
+        members = [dict(zip(names, key)) if isinstance(key, list) else key if isinstance(key, dict) else {} for key in keys]
+        return [write({name: key[name] for name in names if name in key}, str, lambda name: 0, "") for key in members]
+    except RecursionError:
+        return None
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def written_keys_column(bodies: pd.Series, columns: pd.Series) -> pd.Series:
+    return pd.Series(list(map(written_keys, bodies, columns)), dtype=object)
+
+
 @F.pandas_udf(StringType())
 def canonical_json_column(texts: pd.Series) -> pd.Series:
     return texts.map(canonical_json, na_action="ignore")

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import sql as S
+from ..functions.json_text import written_keys_column
 
 # Check order of request bodies; the first failing check is the reason.
 BODY_REASONS = ("invalid_json", "not_object", "bad_resolved", "no_payload",
@@ -346,9 +347,16 @@ def _typed_events(decoded: DataFrame) -> DataFrame:
 
 
 def normalize_keys(decoded: DataFrame) -> DataFrame:
-    """Key of each routed event as a compact JSON object in key order."""
-    return _typed_events(decoded).select("request_seq", F.col("pos").cast("int").alias("pos"),
-                                         "key_json", F.col("nk_err").alias("error"))
+    """Key of each routed event as a compact JSON object in key order, its values as written in the body.
+
+    Built-in functions read 1.50 as 1.5, so bodies with such numbers have their keys read in batches in Python."""
+    body = F.when(F.col("body").rlike(r"[:\[,]\s*-?[0-9]+[.eE]|[:\[,]\s*-0"), F.col("body"))
+    routed = (decoded.filter(F.col("dst").isNotNull())
+              .select("request_seq", "tevs", written_keys_column(body, F.to_json("dst.keycols")).alias("written"))
+              .select("request_seq", "written", F.inline("tevs")))
+    written = F.coalesce(F.try_element_at("written", (F.col("pos") + 1).cast("int")), F.col("key_json"))
+    return routed.select("request_seq", F.col("pos").cast("int").alias("pos"),
+                         F.when(F.col("key_json").isNotNull(), written).alias("key_json"), F.col("nk_err").alias("error"))
 
 
 def project_typed_rows(decoded: DataFrame, dest_table: str, columns: dict[str, str]) -> DataFrame:
