@@ -46,7 +46,8 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = 64, narrators: t
     turns: conv_id, turn, role (who speaks) and text; other columns are ignored. Narrators, such
     as the system prompt, are no participants and keep their role. A conversation is cut into
     parts by turn number, and a part with more than `turns_per_part` messages, as repeated rows or
-    null turns make them, into pieces of so many. So none has to fit into memory whole. Turns with
+    null turns make them, into pieces of so many. So none has to fit into memory whole. Later pieces begin
+    with the first message of each narrator, so that none lacks the system prompt. Turns with
     one number stand in the order of role and text, repeated rows included. A null role is the speaker `unknown`,
     a null text is empty, a null turn comes first; rows without conv_id are one conversation.
     Message marks within a text are broken up by a space.
@@ -67,6 +68,13 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = 64, narrators: t
         pieces = pieces.withColumn("place", place).join(crowded, "place", "left_anti").drop("place").unionAll(cut_crowded(apart, turns_per_part))
     repeated = F.flatten(F.collect_list(F.array_repeat("message", F.col("copies"))))
     parts = pieces.groupBy("conv_id", "part", "piece").agg(F.array_sort(repeated).alias("messages"))
+    cut = said.filter(F.col("part") > 0).select("conv_id").union(crowded.select("place.conv_id")).distinct().withColumnRenamed("conv_id", "of")
+    same = F.col("conv_id").eqNullSafe(F.col("of"))
+    first = said.filter(F.col("message.role").isin(*narrators)).join(cut, same, "left_semi").groupBy("conv_id", "message.role").agg(F.min("message").alias("message"))
+    openings = write_through(first.groupBy(F.col("conv_id").alias("of")).agg(F.array_sort(F.collect_list("message")).alias("openings")), "openings")
+    if not openings.isEmpty():
+        earlier = F.filter("openings", lambda m: m < F.col("messages")[0])
+        parts = parts.join(openings, same, "left").withColumn("messages", F.concat(F.coalesce(earlier, F.slice("messages", 1, 0)), "messages")).drop("of", "openings")
     seen = parts.join(speakers.withColumnRenamed("conv_id", "of"), F.col("conv_id").eqNullSafe(F.col("of"))).drop("of")
 
     head = lambda m: message_head(m["role"], F.col("speaker"), list(narrators))
