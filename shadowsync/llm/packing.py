@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shadowsync.llm.words import WordBlock, WordMemory, text_column, word_blocks
+from shadowsync.llm.words import Growing, WordBlock, WordMemory, text_column, word_blocks
 
 
 class WordEncoder:
@@ -28,26 +28,30 @@ class WordEncoder:
     """
 
     def __init__(self, vocabulary: bytes):
+        # Spark has a task for each core, so more threads would only contend for them.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer, self.memory = Tokenizer.from_buffer(vocabulary), WordMemory()
-        self.ids, self.offsets = np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
+        self.ids, self.offsets = Growing(dtype=np.uint32), Growing(0, dtype=np.int64)
 
     def encode(self, block: WordBlock) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of the block in a row, and where each text's ids begin."""
         words, place = block.distinct()
         numbers, new, forgotten = self.memory.new(block.hashes[words])
         if forgotten:
-            self.ids, self.offsets = self.ids[:0], self.offsets[:1]
+            self.ids.cut(0)
+            self.offsets.cut(1)
         if len(new):
             found = [x.ids for x in self.tokenizer.encode_batch_fast(block.strings(words[new]), add_special_tokens=False)]
-            self.offsets = np.concatenate([self.offsets, self.offsets[-1] + np.cumsum([len(x) for x in found], dtype=np.int64)])
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), dtype=np.uint32)])
-        entry = numbers[place]
-        sizes = self.offsets[entry + 1] - self.offsets[entry]
+            self.offsets.add(self.ids.size + np.cumsum(np.fromiter(map(len, found), dtype=np.int64, count=len(found))))
+            self.ids.add(np.array(list(chain.from_iterable(found)), dtype=np.uint32))
+        offsets = self.offsets.room
+        first = offsets[numbers]
+        sizes = (offsets[numbers + 1] - first)[place]
         before = np.concatenate([[0], np.cumsum(sizes)])
-        source = np.arange(before[-1]) + np.repeat(self.offsets[entry] - before[:-1], sizes)
-        return self.ids[source], before[block.bounds]
+        source = np.arange(before[-1]) + np.repeat(first[place] - before[:-1], sizes)
+        return self.ids.room[source], before[block.bounds]
 
 
 @lru_cache(maxsize=1)

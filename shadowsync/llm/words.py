@@ -150,25 +150,65 @@ def word_blocks(texts: pa.LargeStringArray, fold_case: bool = False, parting: np
         yield WordBlock(at, data, starts, ends, np.searchsorted(starts, cuts), span_hashes(data, starts, ends, fold_case))
 
 
+class Growing:
+    """A numpy array that is added to often: its room doubles when full, so that it is seldom copied."""
+
+    def __init__(self, *first: int, dtype: type):
+        self.room, self.size = np.array(first, dtype=dtype), len(first)
+
+    def add(self, more: np.ndarray) -> None:
+        end = self.size + len(more)
+        if end > len(self.room):
+            grown = np.empty(2 * end, dtype=self.room.dtype)
+            grown[: self.size] = self.room[: self.size]
+            self.room = grown
+        self.room[self.size : end] = more
+        self.size = end
+
+    def cut(self, size: int) -> None:
+        self.size = size
+
+
 class WordMemory:
     """Numbers the distinct words that a worker has met, so that each is worked out once.
 
-    Beyond `limit` words it forgets all and starts afresh, which bounds its memory.
+    Beyond `limit` words it forgets all and starts afresh, which bounds its memory: 16 bytes a word,
+    as hashes in order with their numbers. Words met last are kept apart, so that few are moved when some are added.
     """
 
     def __init__(self, limit: int = 1_000_000):
-        self.limit, self.known = limit, {}
+        self.limit = limit
+        self.forget()
+
+    def forget(self) -> None:
+        none = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+        self.size, self.parts = 0, [none, none]
 
     def new(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, bool]:
         """The numbers of the given distinct words, which of them are new, and whether all before are forgotten.
 
         New words get the next numbers, in order.
         """
-        forgotten = len(self.known) > self.limit
+        forgotten = self.size > self.limit
         if forgotten:
-            self.known = {}
-        known, hashes = self.known, hashes.tolist()
-        fresh = [i for i, h in enumerate(hashes) if h not in known]
-        for i in fresh:
-            known[hashes[i]] = len(known)
-        return np.fromiter(map(known.__getitem__, hashes), dtype=np.int64, count=len(hashes)), np.array(fresh, dtype=np.int64), forgotten
+            self.forget()
+        numbers = np.full(len(hashes), -1, dtype=np.int64)
+        for known, own in self.parts:
+            if len(known):
+                place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+                numbers = np.where(known[place] == hashes, own[place], numbers)
+        fresh = np.flatnonzero(numbers < 0)
+        numbers[fresh] = np.arange(self.size, self.size + len(fresh))
+        self.size += len(fresh)
+        old, last = self.parts
+        last = self._merged(last, (hashes[fresh], numbers[fresh]))
+        if 8 * len(last[0]) > len(old[0]):
+            old, last = self._merged(old, last), (last[0][:0], last[1][:0])
+        self.parts = [old, last]
+        return numbers, fresh, forgotten
+
+    @staticmethod
+    def _merged(some: tuple[np.ndarray, np.ndarray], more: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        hashes = np.concatenate([some[0], more[0]])
+        order = np.argsort(hashes, kind="stable")
+        return hashes[order], np.concatenate([some[1], more[1]])[order]
