@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shadowsync.llm.words import FOLDED, NON_LETTERS, WordBlock, WordMemory, text_column, word_blocks
-from shadowsync.session import broadcast_if_small
+from shadowsync.session import broadcast_if_small, map_batches
 
 #: Longer words, as in scripts without spaces, are read in pieces of so many bytes.
 PIECE_BYTES = 24
@@ -194,7 +194,7 @@ def identify_languages(docs: DataFrame, network: Network) -> DataFrame:
     own = docs.drop("lang_pred", "score")
     added = T.StructType([*own.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return own.mapInArrow(label, added).withColumns({
+    return map_batches(own, label, added).withColumns({
         "lang_pred": F.when(letters, F.col("lang_pred")).otherwise("und"),
         "score": F.when(letters, F.col("score")).otherwise(0.0),
     })

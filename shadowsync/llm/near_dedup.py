@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shadowsync.llm.components import connected_components
 from shadowsync.llm.words import WordBlock, mix, sequence_hashes, text_column, word_blocks
-from shadowsync.session import broadcast_if_small, write_through
+from shadowsync.session import broadcast_if_small, map_batches, write_through
 
 #: Values in a band, and bands. At a similarity of 0.8 two sets share a bucket but for 2 in a million pairs.
 BAND_VALUES, BANDS = 6, 44
@@ -74,7 +74,7 @@ def sign(docs: DataFrame, words: int) -> DataFrame:
                     names=["doc_id", "n_shingles", "set_key", "buckets"],
                 )
 
-    return docs.mapInArrow(work, "doc_id long, n_shingles long, set_key binary, buckets array<long>")
+    return map_batches(docs, work, "doc_id long, n_shingles long, set_key binary, buckets array<long>")
 
 
 def full_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -86,7 +86,7 @@ def full_sets(docs: DataFrame, words: int) -> DataFrame:
                 sets = pa.array([s.tobytes() for s in shingle_sets(block, words)], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(block.first, len(block)), sets], names=["node", "shingles"])
 
-    return docs.mapInArrow(work, "node long, shingles binary")
+    return map_batches(docs, work, "node long, shingles binary")
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -111,7 +111,7 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     close = 100 * F.least(size("a"), size("b")) >= percent * F.greatest(size("a"), size("b"))
     pairs = broadcast_if_small(pairs)
     compared = own("a").join(pairs, "a").join(own("b").join(pairs.select("b"), "b", "left_semi"), "b")
-    return compared.filter(close).mapInArrow(work, "a long, b long")
+    return map_batches(compared.filter(close), work, "a long, b long")
 
 
 def remaining_pairs(now: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -147,9 +147,9 @@ def remaining_pairs(now: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     picked = nodes.filter("component = main").groupBy("main").agg(F.array(*(F.min_by("node", F.xxhash64("node", F.lit(i))) for i in range(8))).alias("nodes"))
     picked = write_through(picked.select("main", F.explode(F.array_distinct("nodes")).alias("node")), "core-nodes")
     some = sets.join(broadcast_if_small(picked), "node").groupBy("main").agg(F.collect_list("shingles").alias("some"))
-    cores = some.mapInArrow(union, "main long, core binary")
+    cores = map_batches(some, union, "main long, core binary")
     parts = sets.join(broadcast_if_small(nodes), "node").join(cores, "main").select("main", "node", "component", "shingles", "core")
-    parts = write_through(parts.mapInArrow(split, "main long, node long, component long, size long, inside long, unusual array<long>"), "inside-and-unusual")
+    parts = write_through(map_batches(parts, split, "main long, node long, component long, size long, inside long, unusual array<long>"), "inside-and-unusual")
     renamed = lambda df, *same: df.select(*same, *(F.col(c).alias(f"other_{c}") for c in df.columns if c not in same))
 
     needed = F.greatest(F.ceil(F.col("size") * percent / 100 - F.col("inside")), F.lit(1))

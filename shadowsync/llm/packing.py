@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shadowsync.llm.words import Growing, WordBlock, WordMemory, text_column, word_blocks
+from shadowsync.session import map_batches
 
 
 class WordEncoder:
@@ -102,9 +103,8 @@ def pack_documents(docs: DataFrame, vocabulary: bytes, longest: int = 4096, end_
                     names=["doc_id", "start", "length", "ids", "doc_tokens"],
                 )
 
-    packed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        pack, "doc_id long, start long, length long, ids binary, doc_tokens long"
-    )
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    packed = map_batches(texts, pack, "doc_id long, start long, length long, ids binary, doc_tokens long")
     return packed.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long"), "bucket": F.log2("length").cast("int")})
 
 

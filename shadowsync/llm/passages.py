@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shadowsync.llm.words import WordBlock, sequence_hashes, text_column, word_blocks
-from shadowsync.session import write_through
+from shadowsync.session import map_batches, write_through
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -65,7 +65,7 @@ def survey(docs: DataFrame, size: int) -> DataFrame:
                     names=["doc_id", "n_words", "words_key", "anchors"],
                 )
 
-    return docs.mapInArrow(work, "doc_id long, n_words long, words_key string, anchors array<long>")
+    return map_batches(docs, work, "doc_id long, n_words long, words_key string, anchors array<long>")
 
 
 def candidate_windows(candidates: DataFrame, size: int) -> DataFrame:
@@ -83,7 +83,7 @@ def candidate_windows(candidates: DataFrame, size: int) -> DataFrame:
                 rows = np.repeat(np.arange(block.first, block.first + len(block)), [len(x) for x in found])
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(rows)), pa.array(np.concatenate(found))], names=["doc_id", "window"])
 
-    return candidates.mapInArrow(work, "doc_id long, window long")
+    return map_batches(candidates, work, "doc_id long, window long")
 
 
 def cut(candidates: DataFrame, size: int) -> DataFrame:
@@ -112,7 +112,7 @@ def cut(candidates: DataFrame, size: int) -> DataFrame:
                     names=["doc_id", "words_key", "kept_text", "n_removed"],
                 )
 
-    return candidates.mapInArrow(work, "doc_id long, words_key string, kept_text string, n_removed long")
+    return map_batches(candidates, work, "doc_id long, words_key string, kept_text string, n_removed long")
 
 
 def find_repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:
